@@ -7,10 +7,13 @@ result lazily; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.operators import constraints, gates
-from tripline.plans import reports, routes
+from tripline.plans import loading, reports, routes
 from tripline.plans.tables import TripTables
+from tripline.plans.warehouse import Warehouse
+from tripline.schemas import SOURCE_ROW
 from tripline.sources.drift import check_schema_drift as drift_audit
 
 
@@ -162,3 +165,86 @@ def unreliable_routes(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean duration per month with a moving average and change."""
     return reports.monthly_trend(TripTables(spark, folder).clean_trips())
+
+
+# -- load jobs: each runs in a new warehouse under spark.checkpoint.dir -----
+
+_RAW_OUT = [c for c in Warehouse.RAW_COLUMNS if c != SOURCE_ROW]
+
+
+def _first_load(spark: SparkSession, folder: str) -> tuple[Warehouse, TripTables, loading.RunOutcome]:
+    """Load and clean every first delivery, each file on its own."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    loading.load_zones_once(wh, t.zones())
+    files = loading.ordered_files(t.landed_files())
+    footers = t.file_columns().where(F.col("delivery") == 1)
+    out = loading.process_files(wh, files, footers, t.raw_trips_positioned(), stop_at_first_failure=False)
+    return wh, t, out
+
+
+def load_zones_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones table after loading the lookup into an empty warehouse."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    return loading.load_zones_once(wh, t.zones())
+
+
+def ingest_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows after loading every first delivery; files with footer errors load nothing."""
+    wh, _, _ = _first_load(spark, folder)
+    return wh.raw().select(*_RAW_OUT)
+
+
+def clean_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows after loading and cleaning every first delivery."""
+    wh, _, _ = _first_load(spark, folder)
+    return wh.clean().select(*Warehouse.CLEAN_COLUMNS)
+
+
+def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry after a backfill of all first deliveries in month order."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    loading.backfill_months(wh, t.landed_files(), t.file_columns(), t.raw_trips_positioned(), t.zones())
+    return wh.registry().select("source_file", "status", "row_count")
+
+
+def force_reload_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per redelivered file: its state after a forced reload of its second delivery."""
+    wh, t, _ = _first_load(spark, folder)
+    landed = t.landed_files()
+    again = [r["source_file"] for r in landed.where(F.col("delivery") == 2).orderBy("trip_month", "source_file").collect()]
+    footers = t.file_columns().where(F.col("delivery") == 2)
+    loading.process_files(
+        wh, again, footers, t.raw_trips_positioned("trip_corrections"), force=True, stop_at_first_failure=False
+    )
+    state = loading.file_state(wh).where(F.col("source_file").isin(again))
+    return state.select("source_file", "raw_rows", "clean_rows", "status", "row_count")
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """State after a backfill that crashed mid-write is simply run again."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    rows = t.raw_trips_positioned()
+
+    def crash_after_raw(stage: str) -> None:
+        if stage == "raw_written":
+            raise loading.SimulatedCrash(stage)
+
+    try:
+        loading.backfill_months(wh, t.landed_files(), t.file_columns(), rows, t.zones(), interrupt=crash_after_raw)
+    except loading.SimulatedCrash:
+        pass
+    loading.backfill_months(wh, t.landed_files(), t.file_columns(), rows, t.zones())
+    return loading.file_state(wh).select("source_file", "status", "raw_rows", "clean_rows")
+
+
+def registry_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a plain rerun must load after a backfill that stopped at a failure."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    loading.backfill_months(wh, t.landed_files(), t.file_columns(), t.raw_trips_positioned(), t.zones())
+    candidates = t.landed_files().where(F.col("delivery") == 1)
+    return loading.registry_pending(candidates, wh.registry(), force=False)
