@@ -24,12 +24,18 @@ MIN_LOCATION = 1
 MAX_LOCATION = 265
 MAX_MPH = 90.0
 
-_PU = F.col("tpep_pickup_datetime")
-_DO = F.col("tpep_dropoff_datetime")
+
+
+def _pu() -> Column:
+    return F.col("tpep_pickup_datetime")
+
+
+def _do() -> Column:
+    return F.col("tpep_dropoff_datetime")
 
 
 def _micros() -> Column:
-    return duration_micros(_PU, _DO)
+    return duration_micros(_pu(), _do())
 
 
 def _safe(c: Column) -> Column:
@@ -37,11 +43,11 @@ def _safe(c: Column) -> Column:
 
 
 def timestamps_present() -> Column:
-    return _safe(_PU.isNotNull() & _DO.isNotNull())
+    return _safe(_pu().isNotNull() & _do().isNotNull())
 
 
 def time_order() -> Column:
-    return _safe(_DO > _PU)
+    return _safe(_do() > _pu())
 
 
 def duration_in_range(min_seconds: int = MIN_SECONDS, max_seconds: int = MAX_SECONDS) -> Column:
@@ -103,8 +109,8 @@ def clean_projection(keep: tuple[str, ...] = ()) -> list[Column]:
     d = F.col("trip_distance")
     return [
         to_smallint(F.col("vendor_id"), "vendor_id").alias("vendor_id"),
-        _PU.alias("pickup_ts"),
-        _DO.alias("dropoff_ts"),
+        _pu().alias("pickup_ts"),
+        _do().alias("dropoff_ts"),
         duration_minutes(m).alias("duration_min"),
         to_smallint_rounded(F.nullif(F.col("passenger_count"), F.lit(0.0)), "passenger_count").alias(
             "passenger_count"

@@ -6,13 +6,15 @@ result lazily; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import constraints, gates
 from tripline.plans import loading, reports, routes
 from tripline.plans.tables import TripTables
-from tripline.plans.warehouse import Warehouse
+from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.schemas import SOURCE_ROW
 from tripline.sources.drift import check_schema_drift as drift_audit
 
@@ -248,3 +250,39 @@ def registry_pending(spark: SparkSession, folder: str) -> DataFrame:
     loading.backfill_months(wh, t.landed_files(), t.file_columns(), t.raw_trips_positioned(), t.zones())
     candidates = t.landed_files().where(F.col("delivery") == 1)
     return loading.registry_pending(candidates, wh.registry(), force=False)
+
+
+# -- streaming jobs -----------------------------------------------------------
+
+
+def clean_trips_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows written by the cleaning stream run over every landed trip."""
+    from tripline.streaming.clean_stream import start_clean_trips_stream
+
+    t = TripTables(spark, folder)
+    base = f"{checkpoint_root(spark)}/clean-stream-{uuid.uuid4().hex[:12]}"
+    schema = t.table("taxi_trips").schema
+    q = start_clean_trips_stream(
+        spark, t.folder, schema, f"{base}/output", f"{base}/checkpoint", file_glob="taxi_trips.parquet"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/output")
+
+
+def ingest_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: the state after streaming every delivery into a new warehouse."""
+    from tripline.streaming.delivery_stream import delivery_state, start_delivery_stream
+
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    loading.load_zones_once(wh, t.zones())
+    q = start_delivery_stream(
+        wh,
+        t.folder,
+        t.file_columns(),
+        t.delivery_rows(),
+        f"{wh.root}/_delivery_stream_checkpoint",
+        file_glob="landed_files.parquet",
+    )
+    q.awaitTermination()
+    return delivery_state(wh)

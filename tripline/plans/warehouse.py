@@ -40,6 +40,15 @@ REGISTRY_LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
     ]
 )
+DELIVERY_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("delivery", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 # A log row with this status removes the file's registry row (a first load
 # that failed leaves no row).
 RETRACTED = "retracted"
@@ -76,6 +85,7 @@ class Warehouse:
         self.log_table = f"{self.raw_db}.load_registry_log"
         self.clean_table = f"{self.clean_db}.trips"
         self.zones_table = f"{self.clean_db}.zones"
+        self.delivery_table = f"{self.raw_db}.delivery_log"
         self._create()
 
     @classmethod
@@ -99,6 +109,7 @@ class Warehouse:
             (self.log_table, REGISTRY_LOG_SCHEMA, "load_registry_log", False, "raw"),
             (self.clean_table, clean_schema, "trips", True, "clean"),
             (self.zones_table, ZONE_SCHEMA, "zones", False, "clean"),
+            (self.delivery_table, DELIVERY_LOG_SCHEMA, "delivery_log", False, "raw"),
         ]
         for name, schema, leaf, partitioned, layer in tables:
             location = f"{self.root}/{layer}/{leaf}"
