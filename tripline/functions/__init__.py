@@ -9,7 +9,7 @@ from tripline.functions.numeric import (
     round_decimal,
     round_double,
     round_exact_ratio,
-    strict_decimal,
+    money_decimal,
     to_smallint,
     to_smallint_rounded,
     fifteen_digits,
@@ -31,7 +31,7 @@ __all__ = [
     "round_decimal",
     "round_double",
     "round_exact_ratio",
-    "strict_decimal",
+    "money_decimal",
     "to_smallint",
     "to_smallint_rounded",
     "fifteen_digits",

@@ -26,16 +26,18 @@ def nan_to_null(c: Column) -> Column:
 def fifteen_digits(c: Column) -> Column:
     """A double as a decimal rounded to 15 significant digits.
 
-    Only magnitudes that can reach a rounding tie at two places matter; below
-    10^-3 the value is kept as cast, above 10^8 it cannot fit any target
-    column and the later strict cast fails.
+    The magnitude is read from the double itself (cheap comparisons), and
+    the one decimal conversion and rounding happen in the chosen branch.
+    Only magnitudes that can reach a rounding tie at two places matter;
+    below 10^-3 the value is kept as cast, and from 10^8 up it cannot fit
+    any target column.
     """
     d = c.cast(_WIDE)
-    a = F.abs(d)
+    a = F.abs(c)
     expr = None
     # |x| in [10^k, 10^(k+1)) keeps 14 - k decimals.
     for k in range(8, -4, -1):
-        cond = a >= F.lit(10.0**k).cast(_WIDE) if k >= 0 else a >= F.lit(f"1e{k}").cast(_WIDE)
+        cond = a >= F.lit(float(f"1e{k}"))
         val = F.round(d, 14 - k)
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)
     return expr.otherwise(d)
@@ -65,14 +67,16 @@ def round_exact_ratio(num: Column, den: Column, places: int) -> Column:
     return F.round(q, places)
 
 
-def strict_decimal(c: Column, precision: int, scale: int, what: str) -> Column:
-    """Cast to ``decimal(precision, scale)``, raising on overflow."""
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
-    return (
-        F.when(c.isNull(), F.lit(None).cast(f"decimal({precision},{scale})"))
-        .when(F.abs(c) < limit, c.cast(f"decimal({precision},{scale})"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} out of range: "), c.cast("string"))))
-    )
+def money_decimal(c: Column, what: str) -> Column:
+    """A money double as DECIMAL(10,2), rounded as ``round_double``.
+
+    A value too large for the column raises, whatever the ANSI mode; the
+    bound is tested on the double so the rounding runs once.
+    """
+    too_large = F.abs(c) >= F.lit(99_999_999.995)
+    return F.when(
+        too_large & ~F.isnan(c), F.raise_error(F.concat(F.lit(f"{what} out of range: "), c.cast("string")))
+    ).otherwise(round_double(c, 2).cast("decimal(10,2)"))
 
 
 def to_smallint(c: Column, what: str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.numeric import round_double, strict_decimal, to_smallint, to_smallint_rounded
+from tripline.functions.numeric import money_decimal, round_double, to_smallint, to_smallint_rounded
 from tripline.functions.trip import duration_micros, duration_minutes, rounded_speed_mph, speed_mph
 from tripline.schemas import CLEAN_COLUMNS
 
@@ -119,9 +119,9 @@ def clean_projection(keep: tuple[str, ...] = ()) -> list[Column]:
         to_smallint(F.col("pu_location_id"), "pu_location_id").alias("pu_location_id"),
         to_smallint(F.col("do_location_id"), "do_location_id").alias("do_location_id"),
         to_smallint(F.col("payment_type"), "payment_type").alias("payment_type"),
-        strict_decimal(round_double(F.col("fare_amount"), 2), 10, 2, "fare_amount").alias("fare_amount"),
-        strict_decimal(round_double(F.col("tip_amount"), 2), 10, 2, "tip_amount").alias("tip_amount"),
-        strict_decimal(round_double(F.col("total_amount"), 2), 10, 2, "total_amount").alias("total_amount"),
+        money_decimal(F.col("fare_amount"), "fare_amount").alias("fare_amount"),
+        money_decimal(F.col("tip_amount"), "tip_amount").alias("tip_amount"),
+        money_decimal(F.col("total_amount"), "total_amount").alias("total_amount"),
         rounded_speed_mph(d, m).alias("avg_speed_mph"),
         F.col("source_file"),
     ] + [F.col(k) for k in keep]

@@ -29,13 +29,26 @@ class TripTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan with fewer splits than the cluster has task slots.
+
+        A small landed file can be a single Parquet row group, which Spark
+        cannot split, so all cleaning would run in one task. Only such
+        coarse scans are redistributed; a large input already has many
+        splits and is left alone, so no shuffle is added at scale.
+        """
+        slots = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            return df.repartition(slots)
+        return df
+
     def raw_trips(self) -> DataFrame:
         """``taxi_trips`` in the raw layout."""
-        return conform_raw_rows(self.table("taxi_trips"))
+        return self.spread(conform_raw_rows(self.table("taxi_trips")))
 
     def raw_trips_positioned(self, name: str = "taxi_trips") -> DataFrame:
         """Raw rows plus ``source_row``, their stable position in their file."""
-        return conform_raw_rows(with_source_row(self.table(name)), keep=(SOURCE_ROW,))
+        return self.spread(conform_raw_rows(with_source_row(self.table(name)), keep=(SOURCE_ROW,)))
 
     def clean_trips(self) -> DataFrame:
         return clean_trips(self.raw_trips())
