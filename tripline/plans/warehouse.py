@@ -159,8 +159,21 @@ class Warehouse:
 
     # -- writes -----------------------------------------------------------
     def overwrite_partitions(self, table: str, rows: DataFrame, columns: list[str]) -> None:
-        """Replace exactly the ``source_file`` partitions present in ``rows``."""
-        rows.select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        """Replace exactly the ``source_file`` partitions present in ``rows``.
+
+        ``insertInto`` takes the overwrite mode from the session, so it is
+        set to dynamic for this write and restored afterwards.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.select(*columns).write.insertInto(table, overwrite=True)
+        finally:
+            if before is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, before)
 
     def clear_partition(self, table: str, columns: list[str], source_file: str) -> None:
         """Make one file's partition empty (static overwrite with no rows)."""
