@@ -6,6 +6,7 @@ result lazily; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.schemas import SOURCE_ROW
 from tripline.sources.drift import check_schema_drift as drift_audit
 
+log = logging.getLogger(__name__)
+
 
 def _gate(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return gates.apply_gate(TripTables(spark, folder).raw_trips(), name)
@@ -178,7 +181,6 @@ def _first_load(spark: SparkSession, folder: str) -> tuple[Warehouse, TripTables
     """Load and clean every first delivery, each file on its own."""
     t = TripTables(spark, folder)
     wh = Warehouse.fresh(spark)
-    loading.load_zones_once(wh, t.zones())
     files = loading.ordered_files(t.landed_files())
     footers = t.file_columns().where(F.col("delivery") == 1)
     out = loading.process_files(wh, files, footers, t.raw_trips_positioned(), stop_at_first_failure=False)
@@ -186,10 +188,18 @@ def _first_load(spark: SparkSession, folder: str) -> tuple[Warehouse, TripTables
 
 
 def load_zones_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The zones table after loading the lookup into an empty warehouse."""
+    """The zones table after loading the lookup into an empty warehouse.
+
+    A lookup with a null or repeated id is refused and nothing is written,
+    so the table is then empty.
+    """
     t = TripTables(spark, folder)
     wh = Warehouse.fresh(spark)
-    return loading.load_zones_once(wh, t.zones())
+    try:
+        loading.load_zones_once(wh, t.zones())
+    except loading.LoadError as e:
+        log.error("zone load refused: %s", e)
+    return wh.zones()
 
 
 def ingest_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +285,6 @@ def ingest_file_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     t = TripTables(spark, folder)
     wh = Warehouse.fresh(spark)
-    loading.load_zones_once(wh, t.zones())
     q = start_delivery_stream(
         wh,
         t.folder,
