@@ -133,6 +133,11 @@ def route_hour_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_hour_reliability(TripTables(spark, folder).clean_trips())
 
 
+def route_late_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share per busy route and pickup month against the route's median."""
+    return routes.route_late_share_trend(TripTables(spark, folder).clean_trips())
+
+
 def unreliable_routes_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Late share per busy route against a sketch median."""
     return routes.unreliable_routes_approx(TripTables(spark, folder).clean_trips())
