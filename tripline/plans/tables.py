@@ -29,16 +29,17 @@ class TripTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def spread(self, df: DataFrame) -> DataFrame:
-        """Spread a scan with fewer splits than the cluster has task slots.
+    def spread(self, df: DataFrame, name: str = "taxi_trips") -> DataFrame:
+        """Spread rows of a table whose scan has fewer splits than task slots.
 
         A small landed file can be a single Parquet row group, which Spark
         cannot split, so all cleaning would run in one task. Only such
         coarse scans are redistributed; a large input already has many
-        splits and is left alone, so no shuffle is added at scale.
+        splits and is left alone, so no shuffle is added at scale. The
+        decision looks at the bare scan, so it runs no job.
         """
         slots = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        if self.table(name).rdd.getNumPartitions() < slots:
             return df.repartition(slots)
         return df
 
@@ -48,7 +49,7 @@ class TripTables:
 
     def raw_trips_positioned(self, name: str = "taxi_trips") -> DataFrame:
         """Raw rows plus ``source_row``, their stable position in their file."""
-        return self.spread(conform_raw_rows(with_source_row(self.table(name)), keep=(SOURCE_ROW,)))
+        return self.spread(conform_raw_rows(with_source_row(self.table(name)), keep=(SOURCE_ROW,)), name)
 
     def clean_trips(self) -> DataFrame:
         return clean_trips(self.raw_trips())

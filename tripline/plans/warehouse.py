@@ -86,6 +86,7 @@ class Warehouse:
         self.clean_table = f"{self.clean_db}.trips"
         self.zones_table = f"{self.clean_db}.zones"
         self.delivery_table = f"{self.raw_db}.delivery_log"
+        self._next_seq: int | None = None
         self._create()
 
     @classmethod
@@ -113,12 +114,14 @@ class Warehouse:
         ]
         for name, schema, leaf, partitioned, layer in tables:
             location = f"{self.root}/{layer}/{leaf}"
+            existed = self.spark.catalog.tableExists(name)
             part = " PARTITIONED BY (source_file)" if partitioned else ""
             sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part} "
                 f"LOCATION {_sql_string(location)}"
             )
-            self._check_location(name, location)
+            if existed:
+                self._check_location(name, location)
             if partitioned:
                 self._recover_partitions(name)
 
@@ -131,10 +134,10 @@ class Warehouse:
                 raise
 
     def _check_location(self, name: str, location: str) -> None:
-        found = self.spark.catalog.getTable(name)
+        """A name already registered must point at this warehouse's folder."""
         loc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
         if loc is not None and not loc[1].rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1]):
-            raise ValueError(f"table {found.name} already points at {loc[1]}, not {location}")
+            raise ValueError(f"table {name} already points at {loc[1]}, not {location}")
 
     # -- reads ------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -189,9 +192,17 @@ class Warehouse:
             self.spark.catalog.dropTempView(view)
 
     def append_registry(self, states: DataFrame) -> None:
-        """Append state rows (``source_file, status, row_count, started_at, completed_at``)."""
-        last = self.registry_log().agg(F.max("seq")).first()[0]
-        seq = 0 if last is None else last + 1
+        """Append state rows (``source_file, status, row_count, started_at, completed_at``).
+
+        Rows of one append share a sequence number one above the log's
+        largest; the log is read once per warehouse object, then counted
+        locally (one writer per warehouse).
+        """
+        if self._next_seq is None:
+            last = self.registry_log().agg(F.max("seq")).first()[0]
+            self._next_seq = 0 if last is None else last + 1
+        seq = self._next_seq
+        self._next_seq += 1
         states.select(
             "source_file",
             "status",
