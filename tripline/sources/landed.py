@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.functions.numeric import nan_to_null
+from tripline.operators.joins import broadcast_if_small
 from tripline.schemas import (
     AIRPORT_FEE,
     AIRPORT_FEE_OLD,
@@ -22,6 +23,10 @@ from tripline.schemas import (
 )
 
 
+# (landed file, physical file) pairs that may be broadcast.
+MAX_BROADCAST_FILE_ROWS = 1_000_000
+
+
 def _source_column(df: DataFrame, source_name: str) -> Column | None:
     """The column a file stores for ``source_name``, matched case-sensitively."""
     names = df.columns
@@ -75,8 +80,9 @@ def with_source_row(df: DataFrame) -> DataFrame:
     offsets = spans.select(
         "source_file", "_path", F.coalesce(F.sum("_span").over(w), F.lit(0)).alias("_offset")
     )
-    # One row per (landed file, physical file): a listing-sized table.
-    positioned = rows.join(F.broadcast(offsets), ["source_file", "_path"], "left")
+    # One row per (landed file, physical file): listing-sized, broadcast
+    # after a row-count check; a shuffle join takes over beyond the limit.
+    positioned = rows.join(broadcast_if_small(offsets, MAX_BROADCAST_FILE_ROWS), ["source_file", "_path"], "left")
     return positioned.withColumn(
         SOURCE_ROW, F.col("_row_index") + F.coalesce(F.col("_offset"), F.lit(0))
     ).drop("_path", "_row_index", "_offset")
