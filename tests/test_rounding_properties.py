@@ -61,3 +61,13 @@ def test_gates_split_raw_rows_and_clean_rows_obey_them(spark, specs):
         assert 60 <= seconds <= 14_400
         assert 1 <= c.pu_location_id <= 265 and 1 <= c.do_location_id <= 265
         assert c.total_amount >= 0 and c.avg_speed_mph <= Decimal("90.00")
+
+
+def test_round_double_near_midpoints(spark):
+    xs = [0.285, 1.005, -1.005, 2.675, 1.115, 0.125, 0.375, -0.125, 12.344999999999999, 12.345000000000001,
+          99999.995, (0.01 + 0.06) / 2, 0.1 + 0.2, 1e-9, -0.0, 4.35, 8.675, 1234567.125]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(round_double(F.col("x"), 2)).collect()]
+    assert got == [_expected(x, 2) for x in xs]
+    got1 = [r[0] for r in df.select(round_double(F.col("x"), 1)).collect()]
+    assert got1 == [_expected(x, 1) for x in xs]

@@ -43,13 +43,32 @@ def fifteen_digits(c: Column) -> Column:
     return expr.otherwise(d)
 
 
-def round_double(c: Column, places: int) -> Column:
+def round_double(c: Column, places: int, precision: int = 18) -> Column:
     """Round a double half away from zero after taking 15 significant digits.
 
-    Non-finite values give NULL.
+    Returns ``decimal(precision, places)``; non-finite values give NULL.
+
+    Fast path: with ``y = x * 10^places``, the nearest integer to ``y`` is
+    the answer whenever ``y`` is not close to a midpoint. The margin covers
+    the error of the multiplication (half an ulp of ``y``) and the shift of
+    the 15-digit step (5e-15 of ``|y|``), so the fast result always equals
+    the exact one. Values within the margin of a midpoint take the exact
+    decimal route (``fifteen_digits``). The fast path is plain double
+    arithmetic and one short double-to-decimal cast.
     """
+    target = f"decimal({precision},{places})"
+    factor = float(10**places)
+    y = c * F.lit(factor)
+    a = F.abs(y)
+    frac = a - F.floor(a)
+    near_midpoint = F.abs(frac - F.lit(0.5)) <= F.lit(1e-9) + a * F.lit(1e-13)
+    nearest = F.signum(y) * F.floor(a + F.lit(0.5)) / F.lit(factor)
     finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    return F.when(finite, F.round(fifteen_digits(c), places))
+    return (
+        F.when(~finite, F.lit(None).cast(target))
+        .when(near_midpoint, F.round(fifteen_digits(c), places).cast(target))
+        .otherwise(nearest.cast(target))
+    )
 
 
 def round_decimal(c: Column, places: int) -> Column:
@@ -76,7 +95,7 @@ def money_decimal(c: Column, what: str) -> Column:
     too_large = F.abs(c) >= F.lit(99_999_999.995)
     return F.when(
         too_large & ~F.isnan(c), F.raise_error(F.concat(F.lit(f"{what} out of range: "), c.cast("string")))
-    ).otherwise(round_double(c, 2).cast("decimal(10,2)"))
+    ).otherwise(round_double(c, 2, 10))
 
 
 def to_smallint(c: Column, what: str) -> Column:

@@ -37,7 +37,7 @@ def speed_mph(distance: Column, micros: Column) -> Column:
 
 
 def rounded_speed_mph(distance: Column, micros: Column) -> Column:
-    return round_double(speed_mph(distance, micros), 2).cast("decimal(6,2)")
+    return round_double(speed_mph(distance, micros), 2, 6)
 
 
 def pickup_hour(ts: Column) -> Column:

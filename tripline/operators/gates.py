@@ -115,7 +115,7 @@ def clean_projection(keep: tuple[str, ...] = ()) -> list[Column]:
         to_smallint_rounded(F.nullif(F.col("passenger_count"), F.lit(0.0)), "passenger_count").alias(
             "passenger_count"
         ),
-        round_double(d, 2).cast("decimal(8,2)").alias("trip_distance_mi"),
+        round_double(d, 2, 8).alias("trip_distance_mi"),
         to_smallint(F.col("pu_location_id"), "pu_location_id").alias("pu_location_id"),
         to_smallint(F.col("do_location_id"), "do_location_id").alias("do_location_id"),
         to_smallint(F.col("payment_type"), "payment_type").alias("payment_type"),

@@ -34,7 +34,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.numeric import round_double
 from tripline.operators.constraints import assign_trip_id, money_not_finite_flag
 from tripline.operators.gates import all_gates, clean_trips
 from tripline.plans.warehouse import RETRACTED, Warehouse, now
@@ -87,8 +86,9 @@ def _out_of_smallint(c: Column) -> Column:
 
 def clean_blocking_flag() -> Column:
     """True for a raw row that passes the gates but cannot be stored clean."""
+    # Rounds to 10^8 or more, so it cannot be stored as DECIMAL(10,2).
     money_too_large = [
-        F.coalesce(F.abs(round_double(F.col(c), 2)) >= _MONEY_LIMIT, F.lit(False))
+        F.coalesce(F.abs(F.col(c)) >= F.lit(_MONEY_LIMIT - 0.005), F.lit(False))
         for c in ("fare_amount", "tip_amount", "total_amount")
     ]
     passengers = F.rint(F.nullif(F.col("passenger_count"), F.lit(0.0)))
