@@ -21,9 +21,18 @@ def duration_micros(pickup: Column, dropoff: Column) -> Column:
 
 
 def duration_minutes(micros: Column) -> Column:
-    """Duration in minutes, exact, rounded half away from zero to 2 places."""
-    exact = micros.cast("decimal(20,0)") / F.lit(MICROS_PER_MINUTE).cast("decimal(10,0)")
-    return F.round(exact, 2).cast("decimal(8,2)")
+    """Duration in minutes, exact, rounded half away from zero to 2 places.
+
+    Integer arithmetic on microseconds gives the hundredths of a minute
+    (``(|us| * 100 + 30,000,000) div 60,000,000``, sign restored); a whole
+    number of hundredths converts to DECIMAL(8,2) exactly. Valid for
+    durations below about 29 years.
+    """
+    scaled = F.abs(micros).cast("long") * 100 + F.lit(MICROS_PER_MINUTE // 2)
+    # Exact integer division: subtract the remainder, then divide a multiple.
+    whole = ((scaled - F.pmod(scaled, F.lit(MICROS_PER_MINUTE))) / F.lit(MICROS_PER_MINUTE)).cast("long")
+    hundredths = F.signum(micros).cast("long") * whole
+    return (hundredths / F.lit(100.0)).cast("decimal(8,2)")
 
 
 def hours_between(micros: Column) -> Column:
