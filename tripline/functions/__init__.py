@@ -8,7 +8,6 @@ from tripline.functions.numeric import (
     nan_to_null,
     round_decimal,
     round_double,
-    round_exact_ratio,
     money_decimal,
     to_smallint,
     to_smallint_rounded,
@@ -30,7 +29,6 @@ __all__ = [
     "nan_to_null",
     "round_decimal",
     "round_double",
-    "round_exact_ratio",
     "money_decimal",
     "to_smallint",
     "to_smallint_rounded",

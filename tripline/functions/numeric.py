@@ -76,16 +76,6 @@ def round_decimal(c: Column, places: int) -> Column:
     return F.round(c, places)
 
 
-def round_exact_ratio(num: Column, den: Column, places: int) -> Column:
-    """``num / den`` of two exact values, rounded half away from zero.
-
-    Both sides are taken as decimals so the quotient is exact to at least 16
-    places before the final rounding; a zero denominator gives NULL.
-    """
-    q = F.try_divide(num.cast("decimal(38,10)"), den.cast("decimal(20,0)"))
-    return F.round(q, places)
-
-
 def money_decimal(c: Column, what: str) -> Column:
     """A money double as DECIMAL(10,2), rounded as ``round_double``.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tripline.functions.numeric import money_decimal, round_double, to_smallint, to_smallint_rounded
 from tripline.functions.trip import duration_micros, duration_minutes, rounded_speed_mph, speed_mph
-from tripline.schemas import CLEAN_COLUMNS
 
 # Gate limits, as the cleaning rules state them.
 MIN_SECONDS = 60
@@ -142,7 +141,3 @@ def clean_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """Raw rows failing at least one gate, unchanged, repeats kept."""
     return raw.where(~all_gates())
-
-
-def clean_columns() -> list[str]:
-    return list(CLEAN_COLUMNS)

@@ -36,10 +36,3 @@ def with_zone_names(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BROA
     out = trips.join(pu, trips["pu_location_id"] == pu["_pu_id"], "inner")
     out = out.join(do, out["do_location_id"] == do["_do_id"], "inner")
     return out.drop("_pu_id", "_do_id")
-
-
-def with_pickup_zone(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BROADCAST_ZONE_ROWS) -> DataFrame:
-    """Add ``borough, zone`` of the pickup id by an inner join."""
-    z = broadcast_if_small(zones.select("location_id", "borough", "zone"), max_rows)
-    out = trips.join(z, trips["pu_location_id"] == z["location_id"], "inner")
-    return out.drop("location_id")

@@ -18,6 +18,7 @@ from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.schemas import SOURCE_ROW
 from tripline.sources.drift import check_schema_drift as drift_audit
+from tripline.sources.landed import conform_raw_rows as conform_rows
 
 log = logging.getLogger(__name__)
 
@@ -149,6 +150,18 @@ def slowest_zones_approx(spark: SparkSession, folder: str) -> DataFrame:
     return routes.slowest_zones_approx(t.clean_trips(), t.zones())
 
 
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: footer errors and warnings, rows it would land and keep."""
+    from tripline.plans.audit import landing_audit as audit
+    from tripline.schemas import RAW_COLUMNS
+
+    t = TripTables(spark, folder)
+    rows = t.raw_trips().withColumn("delivery", F.lit(1)).unionByName(
+        t.spread(conform_rows(t.table("trip_corrections")), "trip_corrections").withColumn("delivery", F.lit(2))
+    )
+    return audit(t.landed_files(), t.file_columns(), rows.select(*RAW_COLUMNS, "delivery"))
+
+
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean duration and speed per pickup hour."""
     return reports.hourly_profile(TripTables(spark, folder).clean_trips())

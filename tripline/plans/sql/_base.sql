@@ -1,7 +1,13 @@
 -- Shared definitions (DuckDB): raw rows, clean trips and typed zones.
 -- NaN is found by its text form: DuckDB may fold isnan() to false from Parquet statistics.
-raw_trips AS (
+landed AS (
+  SELECT 1 AS delivery, * FROM taxi_trips
+  UNION ALL BY NAME
+  SELECT 2 AS delivery, * FROM trip_corrections
+),
+raw_all AS (
   SELECT
+    delivery,
     CAST("VendorID" AS INTEGER) AS vendor_id,
     CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
     CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
@@ -22,17 +28,17 @@ raw_trips AS (
     CASE WHEN lower(CAST(CAST(congestion_surcharge AS DOUBLE) AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE CAST(congestion_surcharge AS DOUBLE) END AS congestion_surcharge,
     CASE WHEN lower(CAST(CAST(airport_fee AS DOUBLE) AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE CAST(airport_fee AS DOUBLE) END AS airport_fee,
     CAST(source_file AS VARCHAR) AS source_file
-  FROM taxi_trips
+  FROM landed
 ),
-timed AS (
+timed_all AS (
   SELECT *,
     date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) AS us,
     CASE WHEN date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) > 0
          THEN trip_distance / (CAST(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) AS DOUBLE) / 3600000000.0)
     END AS mph
-  FROM raw_trips
+  FROM raw_all
 ),
-gated AS (
+gated_all AS (
   SELECT *,
     coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL, false) AS g_present,
     coalesce(tpep_dropoff_datetime > tpep_pickup_datetime, false) AS g_order,
@@ -41,8 +47,10 @@ gated AS (
     coalesce(pu_location_id BETWEEN 1 AND 265 AND do_location_id BETWEEN 1 AND 265, false) AS g_locations,
     coalesce(total_amount >= 0, false) AS g_total,
     coalesce(mph < 90, false) AS g_speed
-  FROM timed
+  FROM timed_all
 ),
+raw_trips AS (SELECT * EXCLUDE (delivery) FROM raw_all WHERE delivery = 1),
+gated AS (SELECT * EXCLUDE (delivery) FROM gated_all WHERE delivery = 1),
 clean_trips AS (
   SELECT
     CAST(vendor_id AS SMALLINT) AS vendor_id,
