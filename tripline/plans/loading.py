@@ -28,6 +28,7 @@ are simply loaded again.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -165,7 +166,12 @@ def process_files(
     with ``source_file`` and ``source_row``. ``interrupt(stage)`` is called
     between steps and may raise ``SimulatedCrash`` to test restarts.
     """
-    hook = interrupt or (lambda stage: None)
+    t0 = time.perf_counter()
+
+    def step(stage: str) -> None:
+        log.info("%s after %.2f s", stage, time.perf_counter() - t0)
+        (interrupt or (lambda s: None))(stage)
+
     outcome = RunOutcome()
     registry = {r["source_file"]: r for r in wh.registry().where(F.col("source_file").isin(files)).collect()}
     decisions = []
@@ -183,6 +189,7 @@ def process_files(
             _rows_of(wh.raw(), stored).select(*Warehouse.RAW_COLUMNS)
         )
     )
+    log.info("checked %d files after %.2f s", len(decisions), time.perf_counter() - t0)
     attempted: list[FileDecision] = []
     for d in decisions:
         n, clean, blocked = checks.get(d.source_file, (0, 0, 0))
@@ -200,6 +207,7 @@ def process_files(
     to_clean = [d for d in attempted if not d.failure]
     outcome.skipped = [d.source_file for d in attempted if not d.load_raw]
     started = now()
+    finished = None
     try:
         if to_load:
             wh.append_registry(
@@ -210,13 +218,13 @@ def process_files(
                     ]
                 )
             )
-            hook("in_progress")
+            step("in_progress")
             names = [d.source_file for d in to_load]
             wh.overwrite_partitions(wh.raw_table, _rows_of(rows, names), Warehouse.RAW_COLUMNS)
             for d in to_load:
                 if d.incoming_rows == 0:
                     wh.clear_partition(wh.raw_table, Warehouse.RAW_COLUMNS, d.source_file)
-            hook("raw_written")
+            step("raw_written")
             written = {
                 r["source_file"]: r["count"]
                 for r in _rows_of(wh.raw(), names).groupBy("source_file").count().collect()
@@ -226,11 +234,12 @@ def process_files(
                 if got != d.incoming_rows:
                     raise LoadError(f"{d.source_file}: expected {d.incoming_rows} raw rows, found {got}")
                 outcome.raw_counts[d.source_file] = got
+            finished = now()
             wh.append_registry(
-                wh.state_rows([(d.source_file, "completed", d.incoming_rows, started, now()) for d in to_load])
+                wh.state_rows([(d.source_file, "completed", d.incoming_rows, started, finished) for d in to_load])
             )
             outcome.loaded = names
-            hook("registry_completed")
+            step("registry_completed")
         if to_clean:
             names = [d.source_file for d in to_clean]
             raw_part = _rows_of(wh.raw(), names)
@@ -241,7 +250,7 @@ def process_files(
                     wh.clear_partition(wh.clean_table, Warehouse.CLEAN_COLUMNS, d.source_file)
                 outcome.cleaned[d.source_file] = d.clean_rows
                 log.info("clean rows for %s: %d", d.source_file, d.clean_rows)
-            hook("clean_written")
+            step("clean_written")
     except SimulatedCrash:
         raise
     except Exception:
@@ -251,16 +260,17 @@ def process_files(
         raise
     failed_now = [d for d in attempted if d.failure]
     if failed_now:
-        _mark_failed(wh, {**registry, **_completed(to_load, started)}, [d.source_file for d in failed_now], started)
+        _mark_failed(wh, {**registry, **_completed(to_load, started, finished)}, [d.source_file for d in failed_now], started)
         outcome.failed = {d.source_file: d.failure for d in failed_now}
         for d in failed_now:
             log.error("FAILED %s: %s", d.source_file, d.failure)
     return outcome
 
 
-def _completed(loaded: list[FileDecision], started) -> dict[str, dict]:
+def _completed(loaded: list[FileDecision], started, finished) -> dict[str, dict]:
+    """Registry rows as written by the ``completed`` append of this run."""
     return {
-        d.source_file: {"status": "completed", "row_count": d.incoming_rows, "started_at": started, "completed_at": None}
+        d.source_file: {"status": "completed", "row_count": d.incoming_rows, "started_at": started, "completed_at": finished}
         for d in loaded
     }
 
