@@ -90,3 +90,18 @@ def test_zone_null_tokens_exact_and_text_kept(spark):
     n = len(CSV_NULL_TOKENS) + 1
     assert all(out[i] is None for i in range(1, n + 1))
     assert [out[i] for i in range(n + 1, len(texts) + 1)] == ["Unknown", "nA", " Trailing ", "Café", "Café"]
+
+
+def test_source_rows_unique_when_a_file_spans_several_parquet_files(spark):
+    from tripline.sources.landed import with_source_row
+
+    d = tempfile.mkdtemp(prefix="spans-")
+    # Made-up rows: landed file "a" is split over two physical files, "b" sits in one of them.
+    pq.write_table(pa.table({"source_file": ["a", "a", "b", "a"], "v": [1, 2, 3, 4]}), os.path.join(d, "part-0.parquet"))
+    pq.write_table(pa.table({"source_file": ["a", "b", "a"], "v": [5, 6, 7]}), os.path.join(d, "part-1.parquet"))
+    first = with_source_row(spark.read.parquet(d)).select("source_file", "source_row", "v")
+    rows = first.collect()
+    keys = [(r.source_file, r.source_row) for r in rows]
+    assert len(keys) == len(set(keys)) == 7
+    again = with_source_row(spark.read.parquet(d).repartition(5)).select("source_file", "source_row", "v")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
