@@ -39,7 +39,7 @@ from tripline.operators.constraints import assign_trip_id, money_not_finite_flag
 from tripline.operators.gates import all_gates, clean_trips
 from tripline.plans.warehouse import RETRACTED, Warehouse, now
 from tripline.schemas import SOURCE_ROW
-from tripline.sources.drift import footer_errors
+from tripline.sources.drift import check_schema_drift
 
 log = logging.getLogger(__name__)
 
@@ -180,7 +180,12 @@ def process_files(
         status = before["status"] if before else None
         decisions.append(FileDecision(f, status, force or status != "completed"))
     pending = [d.source_file for d in decisions if d.load_raw]
-    drifted = {r["source_file"] for r in footer_errors(footers.where(F.col("source_file").isin(pending))).collect()}
+    # Footer findings are a few rows per file.
+    findings = check_schema_drift(footers.where(F.col("source_file").isin(pending))).collect()
+    drifted = {r["source_file"] for r in findings if r["severity"] == "error"}
+    for r in findings:
+        if r["severity"] == "warning":
+            log.warning("%s: unexpected column %r is ignored", r["source_file"], r["column_name"])
     # One check over the rows each file would be cleaned from.
     fresh = [f for f in pending if f not in drifted]
     stored = [d.source_file for d in decisions if not d.load_raw]

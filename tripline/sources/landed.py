@@ -80,6 +80,10 @@ def with_source_row(df: DataFrame) -> DataFrame:
     offsets = spans.select(
         "source_file", "_path", F.coalesce(F.sum("_span").over(w), F.lit(0)).alias("_offset")
     )
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # Computed once into the shared checkpoint folder, then reused by
+        # the size check and by every job that reads these rows.
+        offsets = offsets.checkpoint(eager=True)
     # One row per (landed file, physical file): listing-sized, broadcast
     # after a row-count check; a shuffle join takes over beyond the limit.
     positioned = rows.join(broadcast_if_small(offsets, MAX_BROADCAST_FILE_ROWS), ["source_file", "_path"], "left")
