@@ -183,9 +183,10 @@ def process_files(
     # Footer findings are a few rows per file.
     findings = check_schema_drift(footers.where(F.col("source_file").isin(pending))).collect()
     drifted = {r["source_file"] for r in findings if r["severity"] == "error"}
+    warnings: dict[str, list[str]] = {}
     for r in findings:
         if r["severity"] == "warning":
-            log.warning("%s: unexpected column %r is ignored", r["source_file"], r["column_name"])
+            warnings.setdefault(r["source_file"], []).append(r["column_name"])
     # One check over the rows each file would be cleaned from.
     fresh = [f for f in pending if f not in drifted]
     stored = [d.source_file for d in decisions if not d.load_raw]
@@ -198,6 +199,8 @@ def process_files(
     attempted: list[FileDecision] = []
     for d in decisions:
         n, clean, blocked = checks.get(d.source_file, (0, 0, 0))
+        for name in warnings.get(d.source_file, []):
+            log.warning("%s: unexpected column %r is ignored", d.source_file, name)
         d.incoming_rows, d.clean_rows = (n if d.load_raw else 0), clean
         if d.load_raw and d.source_file in drifted:
             d.failure = "schema drift: footer has errors"
