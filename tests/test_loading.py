@@ -159,3 +159,17 @@ def test_reopening_a_warehouse_sees_earlier_partitions(spark):
     again = Warehouse(spark, wh.root, namespace=wh.raw_db[: -len("_raw")] + "_again")
     assert again.raw().count() == 3 and again.clean().count() == 3
     assert again.registry().count() == 1
+
+
+def test_failure_after_raw_commit_marks_new_file_failed(spark):
+    wh = Warehouse.fresh(spark, "test")
+
+    def fail(stage):
+        if stage == "registry_completed":
+            raise RuntimeError("executor lost for good")
+
+    with pytest.raises(RuntimeError):
+        loading.process_files(wh, [JAN], footers(spark, [JAN]), month_rows(spark, {JAN: 3}), interrupt=fail)
+    assert state(wh) == {JAN: ("failed", 3, 3, 0)}
+    loading.process_files(wh, [JAN], footers(spark, [JAN]), month_rows(spark, {JAN: 3}))
+    assert state(wh) == {JAN: ("completed", 3, 3, 3)}

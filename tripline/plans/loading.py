@@ -264,7 +264,9 @@ def process_files(
     except Exception:
         # The run stopped part way: no file of it may look completed unless
         # its rows are in place. A rerun reloads every file marked here.
-        _mark_failed(wh, registry, [d.source_file for d in to_load + to_clean], started)
+        # Files whose raw rows were committed keep a (failed) registry row.
+        committed = _completed(to_load, started, finished) if finished else {}
+        _mark_failed(wh, {**registry, **committed}, [d.source_file for d in to_load + to_clean], started)
         raise
     failed_now = [d for d in attempted if d.failure]
     if failed_now:
