@@ -105,3 +105,21 @@ def test_source_rows_unique_when_a_file_spans_several_parquet_files(spark):
     assert len(keys) == len(set(keys)) == 7
     again = with_source_row(spark.read.parquet(d).repartition(5)).select("source_file", "source_row", "v")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_conform_with_both_airport_fee_spellings(spark):
+    from tripline.sources.landed import conform_raw_rows
+
+    d = tempfile.mkdtemp(prefix="both-")
+    path = os.path.join(d, "yellow_tripdata_2024-12.parquet")
+    _landed_file(path, extra=["airport_fee"])
+    # Only a case-sensitive session can read such a file at all; the footer
+    # audit rejects it before a default session would try.
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        scan = spark.read.parquet(path)
+        assert {"Airport_fee", "airport_fee"} <= set(scan.columns)
+        out = conform_raw_rows(scan.withColumn("source_file", F.lit("f"))).collect()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert len(out) == 3 and out[1].airport_fee == 2.5

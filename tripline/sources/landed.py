@@ -8,7 +8,7 @@ onto the fixed raw schema by exact name; it never relies on ``mergeSchema``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,13 +27,12 @@ from tripline.schemas import (
 MAX_BROADCAST_FILE_ROWS = 1_000_000
 
 
-def _source_column(df: DataFrame, source_name: str) -> Column | None:
-    """The column a file stores for ``source_name``, matched case-sensitively."""
-    names = df.columns
+def _source_position(names: list[str], source_name: str) -> int | None:
+    """Position of the column a file stores for ``source_name``, matched case-sensitively."""
     if source_name in names:
-        return F.col(f"`{source_name}`")
+        return names.index(source_name)
     if source_name == AIRPORT_FEE and AIRPORT_FEE_OLD in names:
-        return F.col(f"`{AIRPORT_FEE_OLD}`")
+        return names.index(AIRPORT_FEE_OLD)
     return None
 
 
@@ -45,19 +44,25 @@ def conform_raw_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     column the input lacks becomes NULL; every other column is dropped except
     those named in ``keep``. Nothing is filtered, so row counts per file are
     unchanged. Timestamps stay wall-clock and text is kept byte for byte.
+
+    Columns are matched by exact name and addressed by position, so names
+    that differ only in case (``Airport_fee`` and ``airport_fee``) never
+    make a reference ambiguous.
     """
+    names = df.columns
+    by_position = df.toDF(*[f"_c{i}" for i in range(len(names))])
     out = []
     raw_types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
     for source_name, raw_name in SOURCE_TO_RAW.items():
-        c = _source_column(df, source_name)
+        i = _source_position(names, source_name)
         t = raw_types[raw_name]
-        value = F.lit(None).cast(t) if c is None else c.cast(t)
+        value = F.lit(None).cast(t) if i is None else F.col(f"_c{i}").cast(t)
         if isinstance(t, T.DoubleType):
             value = nan_to_null(value)
         out.append(value.alias(raw_name))
-    out.append(F.col("source_file").cast("string").alias("source_file"))
-    out.extend(F.col(k) for k in keep)
-    return df.select(*out)
+    out.append(F.col(f"_c{names.index('source_file')}").cast("string").alias("source_file"))
+    out.extend(F.col(f"_c{names.index(k)}").alias(k) for k in keep)
+    return by_position.select(*out)
 
 
 def with_source_row(df: DataFrame) -> DataFrame:
