@@ -13,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_USES_BASE = ("raw_trips", "gated", "clean_trips", "zones")
+_USES_BASE = ("raw_trips", "gated", "clean_trips", "zones", "footer_errors", "delivery_counts", "backfill_state", "first_files")
 
 
 def available() -> list[str]:

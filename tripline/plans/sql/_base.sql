@@ -77,4 +77,54 @@ zones AS (
     CASE WHEN "Zone" IN ('#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null', '') THEN NULL ELSE "Zone" END AS zone,
     CASE WHEN service_zone IN ('#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null', '') THEN NULL ELSE service_zone END AS service_zone
   FROM taxi_zones
+),
+-- Load bookkeeping: footer errors, per-delivery counts and the end state of a backfill.
+footer_names AS (
+  SELECT source_file, delivery, list(column_name) AS names
+  FROM (SELECT DISTINCT ON (source_file, delivery, position) source_file, delivery, position, column_name FROM file_columns)
+  GROUP BY ALL
+),
+footer_errors AS (
+  SELECT source_file, delivery FROM footer_names
+  WHERE len(list_filter(['VendorID', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'passenger_count', 'trip_distance',
+      'RatecodeID', 'store_and_fwd_flag', 'PULocationID', 'DOLocationID', 'payment_type', 'fare_amount', 'extra',
+      'mta_tax', 'tip_amount', 'tolls_amount', 'improvement_surcharge', 'total_amount', 'congestion_surcharge', 'Airport_fee'],
+      lambda x: NOT list_contains(names, x) AND NOT (x = 'Airport_fee' AND list_contains(names, 'airport_fee')))) > 0
+    OR (list_contains(names, 'Airport_fee') AND list_contains(names, 'airport_fee'))
+),
+delivery_counts AS (
+  SELECT source_file, delivery, count(*) AS raw_rows,
+    count(*) FILTER (WHERE g_present AND g_order AND g_duration AND g_distance AND g_locations AND g_total AND g_speed) AS clean_rows,
+    count(*) FILTER (WHERE g_present AND g_order AND g_duration AND g_distance AND g_locations AND g_total AND g_speed
+      AND (vendor_id NOT BETWEEN -32768 AND 32767 OR payment_type NOT BETWEEN -32768 AND 32767
+        OR round_even(nullif(passenger_count, 0), 0) NOT BETWEEN -32768 AND 32767
+        OR isinf(fare_amount) OR isinf(tip_amount) OR isinf(total_amount)
+        OR abs(fare_amount) >= 99999999.995 OR abs(tip_amount) >= 99999999.995 OR abs(total_amount) >= 99999999.995)) AS blocked_rows
+  FROM gated_all GROUP BY ALL
+),
+zone_ok AS (
+  SELECT count(location_id) = count(*) AND count(DISTINCT location_id) = count(*) AS ok FROM zones
+),
+first_files AS (
+  SELECT source_file, row_number() OVER (ORDER BY trip_month, source_file) AS k
+  FROM (SELECT DISTINCT source_file, trip_month FROM landed_files WHERE delivery = 1)
+),
+first_state AS (
+  SELECT f.source_file, f.k,
+    EXISTS (SELECT 1 FROM footer_errors e WHERE e.source_file = f.source_file AND e.delivery = 1) AS drift,
+    coalesce(c.raw_rows, 0) AS raw_rows, coalesce(c.clean_rows, 0) AS clean_rows, coalesce(c.blocked_rows, 0) > 0 AS blocked
+  FROM first_files f LEFT JOIN delivery_counts c ON c.source_file = f.source_file AND c.delivery = 1
+),
+backfill_stop AS (
+  SELECT coalesce(min(k) FILTER (WHERE drift OR blocked), 1000000000) AS k FROM first_state
+),
+backfill_state AS (
+  SELECT s.source_file,
+    CASE WHEN s.k < b.k THEN 'completed' ELSE 'failed' END AS status,
+    CAST(s.raw_rows AS BIGINT) AS row_count,
+    CAST(s.raw_rows AS BIGINT) AS raw_rows,
+    CAST(CASE WHEN s.k < b.k THEN s.clean_rows ELSE 0 END AS BIGINT) AS clean_rows
+  FROM first_state s, backfill_stop b
+  WHERE (SELECT ok FROM zone_ok) AND (s.k < b.k OR (s.k = b.k AND NOT s.drift))
 )
+
