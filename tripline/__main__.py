@@ -1,4 +1,7 @@
-"""Command line: ``spark-submit -m tripline <command> ...`` or ``python -m tripline``.
+"""Command line: ``python -m tripline <command> ...``.
+
+Under ``spark-submit``, ship the package with ``--py-files`` and pass this
+file as the application.
 
 Commands:
 
