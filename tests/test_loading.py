@@ -173,3 +173,11 @@ def test_failure_after_raw_commit_marks_new_file_failed(spark):
     assert state(wh) == {JAN: ("failed", 3, 3, 0)}
     loading.process_files(wh, [JAN], footers(spark, [JAN]), month_rows(spark, {JAN: 3}))
     assert state(wh) == {JAN: ("completed", 3, 3, 3)}
+
+
+def test_empty_landed_file_loads_as_empty_partitions(spark):
+    wh = Warehouse.fresh(spark, "test")
+    fo = footers(spark, [JAN])
+    out = loading.process_files(wh, [JAN], fo, month_rows(spark, {}))
+    assert out.ok and out.loaded == [JAN]
+    assert state(wh) == {JAN: ("completed", 0, 0, 0)}
