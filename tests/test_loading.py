@@ -181,3 +181,23 @@ def test_empty_landed_file_loads_as_empty_partitions(spark):
     out = loading.process_files(wh, [JAN], fo, month_rows(spark, {}))
     assert out.ok and out.loaded == [JAN]
     assert state(wh) == {JAN: ("completed", 0, 0, 0)}
+
+
+def test_backfill_rerun_on_landing_tables_is_identical(spark, data_dir):
+    import os
+
+    from tripline.plans.tables import TripTables
+
+    t = TripTables(spark, os.path.join(data_dir, "sf0.01"))
+    wh = Warehouse.fresh(spark, "test")
+    args = (t.landed_files(), t.file_columns(), t.raw_trips_positioned(), t.zones())
+    first = loading.backfill_months(wh, *args)
+    reg1 = sorted((r.source_file, r.status, r.row_count) for r in wh.registry().collect())
+    cols = ("trip_id", "source_file", "duration_min", "avg_speed_mph")
+    snapshot = sorted(map(tuple, wh.clean().select(*cols).collect()))
+    second = loading.backfill_months(wh, *args)
+    assert first.loaded and second.loaded == [] and second.skipped == first.loaded
+    assert sorted((r.source_file, r.status, r.row_count) for r in wh.registry().collect()) == reg1
+    # Read the table again: a frame built before a rewrite lists old files.
+    assert sorted(map(tuple, wh.clean().select(*cols).collect())) == snapshot
+    assert second.failed.keys() == first.failed.keys()
