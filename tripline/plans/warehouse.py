@@ -140,6 +140,8 @@ class Warehouse:
             raise ValueError(f"table {name} already points at {loc[1]}, not {location}")
 
     # -- reads ------------------------------------------------------------
+    # Each call plans a fresh read. Build reads after a write: a frame made
+    # before a partition was replaced still lists the replaced files.
     def raw(self) -> DataFrame:
         return self.spark.table(self.raw_table)
 
