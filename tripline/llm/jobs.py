@@ -6,9 +6,16 @@ table. The operators themselves take DataFrames and have more options.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.llm.mixing import mixing_plan
+from tripline.llm.packing import ByteBpe, pack_tokens
+from tripline.llm.pages import fit_main_text, main_text
+from tripline.llm.passages import without_repeats
+from tripline.llm.pieces import PieceVocabulary, piece_ids, text_of_ids
 from tripline.llm.secrets import LEARNED, PATTERNS, learn_formats, secret_spans
 from tripline.llm.simhash import simhash_components
 from tripline.llm.toxicity import fit_toxicity, toxicity_score
@@ -47,6 +54,16 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as token ids, packed into rows of 2,048 for training.
+
+    ``tokenizers`` is the folder that holds ``byte_bpe_50k.tiktoken``; by default, the one
+    that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = ByteBpe(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_tokens(table(spark, folder, "documents"), vocabulary, length=2048)
+
+
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones.
 
@@ -60,6 +77,41 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order in which small sources are read up to twice as often as large ones.
+
+    One row for each reading of a document; order by ``position`` to read the mixture.
+    """
+    plan = mixing_plan(table(spark, folder, "documents"), max_passes=2.0)
+    return plan.select("doc_id", "source", F.explode("_mix").alias("read")).select("doc_id", "source", "read.*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes when passages of 400 bytes that stand elsewhere too are removed.
+
+    ``kept_sha256`` is a digest of what remains.
+    """
+    return without_repeats(table(spark, folder, "documents"), length=400, with_bytes=False)
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to exactly its text.
+
+    ``tokenizers`` is the folder that holds ``piece_bpe_32k.model``; by default, the one
+    that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = PieceVocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = table(spark, folder, "documents").select("doc_id", "text", piece_ids(vocabulary, F.col("text")).alias("ids"))
+    restored = text_of_ids(vocabulary, F.col("ids")) == F.col("text")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and the like."""
+    pages = table(spark, folder, "pages").select("page_id", "url", main_text(fit_main_text(), F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten rows with the highest inner product for every hundredth embedding, exactly.
 

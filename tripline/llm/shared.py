@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the cluster's checkpoint folder and go on from there.
+    """Compute ``df`` once, as a table in the cluster's checkpoint folder, and go on from there.
 
-    ``spark.checkpoint.dir`` names that folder. Only a session without one, as in
-    a local trial, gets a folder of its own.
+    ``spark.checkpoint.dir`` names that folder, which all executors share; the tables
+    stay there as checkpoints do. Only a session without one, as in a local trial, gets a
+    folder of its own.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-checkpoint-"))
-    return df.checkpoint()
+    path = f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int) -> Iterator[pd.DataFrame]:
