@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripline.llm.shared import connected_components, settled, spanning_links, whole_groups
 
 BITS = 64
+GROUP = ["node", "shared", "low", "high"]
 LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -107,39 +108,32 @@ def link_fingerprints(prints: DataFrame, distance: int = 4, group_rows: int = 10
 
     ``prints`` has one long column ``fp`` without repeats. Of ``distance + 1``
     shares of the bits, two such fingerprints agree on one at least, so the trie
-    join runs within groups that agree on a share. A group of over ``group_rows``
-    fingerprints is divided again in the same way by its other bits, as often as
-    needed; no pair is lost. Returns ``a`` and ``b``, links that connect what all
-    close pairs connect.
+    join runs within groups that agree on a share. If there are so many fingerprints that
+    usual groups would exceed ``group_rows``, each is divided again in the same way by its
+    other bits. A group that is still larger, as of many near copies, is dealt into parts,
+    and each two parts are joined. No pair is lost. Returns ``a`` and ``b``, links that
+    connect what all close pairs connect.
     """
     parts = distance + 1
-    masks = _child_masks([0], parts)
-    rows = prints.filter("fp is not null").withColumn("node", F.lit(0))
-    links = None
-    while True:
-        signed = F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks])
-        rows = rows.select("fp", F.explode(F.sequence(F.col("node") * parts, F.col("node") * parts + parts - 1)).alias("node"))
-        rows = rows.withColumn("shared", F.col("fp").bitwiseAND(F.element_at(signed, F.col("node") + 1)))
-        large = settled(rows.groupBy("node", "shared").count().filter(F.col("count") > group_rows).drop("count"))
-        last = large.isEmpty()
-        small = rows if last else rows.join(large, ["node", "shared"], "left_anti")
-        found = (
-            small.repartition("node", "shared")
-            .sortWithinPartitions("node", "shared")
-            .mapInPandas(_joiner(distance), "a long, b long")
-        )
-        links = found if links is None else links.union(found)
-        if last:
-            return links
-        rows = rows.join(large, ["node", "shared"], "left_semi").select("fp", "node")
+    masks, count = _child_masks([0], parts), prints.count()
+    while count >> min(m.bit_count() for m in masks) > group_rows:
         masks = _child_masks(masks, parts)
+    signed = F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks])
+    rows = prints.filter("fp is not null").select("fp", F.posexplode(signed).alias("node", "mask"))
+    rows = rows.select("fp", "node", F.col("fp").bitwiseAND(F.col("mask")).alias("shared"))
+    large = rows.groupBy("node", "shared").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("parts")).filter("parts > 1")
+    dealt = rows.join(settled(large), ["node", "shared"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("fp", "node", "shared", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return dealt.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInPandas(_joiner(distance), "a long, b long")
 
 
 def _joiner(distance: int):
     def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, ["node", "shared"], 5000):
+        for frame in whole_groups(frames, GROUP, 5000):
             prints = frame["fp"].to_numpy(np.int64).view(np.uint64)
-            group = frame.groupby(["node", "shared"], sort=False).ngroup().to_numpy()
+            group = frame.groupby(GROUP, sort=False).ngroup().to_numpy()
             order = np.lexsort((prints, group))
             prints = prints[order]
             a, b = spanning_links(*close_pairs(group[order], prints, distance), len(prints))
