@@ -7,6 +7,7 @@ import re
 from collections import Counter, deque
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,8 +127,9 @@ class FormatAutomaton:
 class SecretFormats:
     """Automata of credentials and of ordinary long tokens, and what tells them apart.
 
-    ``floor`` is the least likelihood of any credential seen, ``margin`` the highest
-    log-likelihood ratio of any ordinary token seen.
+    ``floor`` is the least likelihood of any credential seen, ``margin`` a
+    log-likelihood ratio that 99 of 100 ordinary tokens seen stay below; the others may be
+    credentials that no pattern knows.
     """
 
     secret: FormatAutomaton
@@ -136,7 +138,7 @@ class SecretFormats:
     margin: float = 0.0
 
     def score(self, token: str) -> float:
-        """Above 0: of a known format, and likelier a credential than any ordinary token that was seen."""
+        """Above 0: of a known format, and likelier a credential than nearly all ordinary tokens seen."""
         secret = self.secret.likelihood(token)
         return min(secret - self.floor, secret - self.ordinary.likelihood(token) - self.margin)
 
@@ -201,7 +203,7 @@ def learn_formats(docs: DataFrame, sample_docs: int = 20000, examples: int = 200
     if not secret or not ordinary:
         return None
     formats = SecretFormats(FormatAutomaton.learned(secret), FormatAutomaton.learned(ordinary))
-    margin = max(0.0, *(formats.score(t) for t in ordinary))
+    margin = max(0.0, float(np.quantile([formats.score(t) for t in ordinary], 0.99)))
     return SecretFormats(formats.secret, formats.ordinary, min(map(formats.secret.likelihood, secret)), margin)
 
 

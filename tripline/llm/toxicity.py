@@ -64,9 +64,9 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different word pairs of each class in a batch of texts."""
+    """The different word pairs of each class in up to 200 texts at a time."""
     for frame in frames:
-        for toxic, texts in frame.groupby("toxic")["text"]:
+        for (toxic, _), texts in frame.groupby(["toxic", np.arange(len(frame)) // 200])["text"]:
             pairs: set[tuple[str, str]] = set()
             for text in texts:
                 words = WORD.findall(text.lower())
