@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,8 +40,9 @@ class PieceVocabulary:
 
 
 class PieceCoder:
-    """Encodes and decodes texts with one vocabulary, remembering up to ``remembered`` words.
+    """Encodes and decodes texts with one vocabulary.
 
+    Remembers words from call to call; with over ``remembered``, only those of the last texts.
     BPE joins the neighbours with the best merged piece until none merge. Its result is
     the only sequence of pieces in which no two neighbours, encoded together, come out
     otherwise. So a Viterbi pass finds it: the forward state of a prefix is its last
@@ -49,7 +51,7 @@ class PieceCoder:
     takes over the states of what it shares with the word before.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, remembered: int = 500_000):
+    def __init__(self, vocabulary: PieceVocabulary, remembered: int = 150_000):
         self.vocabulary = vocabulary
         self.remembered = remembered
         self.known: dict[str, list[int]] = {}
@@ -113,14 +115,18 @@ class PieceCoder:
             self.known[plain] = found[::-1]
             before = word
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text. The empty text has none."""
         split = [self.words.findall(" " + text) if text else [] for text in texts]
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        self._learn(list(set().union(*split).difference(self.known)))
+        used = set().union(*split)
+        if len(self.apart) > 2 * self.remembered:
+            self.apart.clear()
+        self._learn(list(used.difference(self.known)))
         known = self.known.__getitem__
-        return [list(chain.from_iterable(map(known, words))) for words in split]
+        out = [np.fromiter(chain.from_iterable(map(known, words)), np.int32) for words in split]
+        if len(self.known) > self.remembered:
+            self.known = {word: self.known[word] for word in used}
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; special ids have none."""
@@ -143,8 +149,8 @@ def piece_ids(vocabulary: PieceVocabulary, text: Column) -> Column:
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         coder, out = _coder(vocabulary), []
-        for start in range(0, len(texts), 1000):
-            some = texts.iloc[start : start + 1000]
+        for start in range(0, len(texts), 500):
+            some = texts.iloc[start : start + 500]
             ids = coder.encode([t or "" for t in some])
             out += [None if t is None else i for t, i in zip(some, ids, strict=True)]
         return pd.Series(out, dtype=object)
@@ -159,6 +165,6 @@ def text_of_ids(vocabulary: PieceVocabulary, ids: Column) -> Column:
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
         coder = _coder(vocabulary)
-        return pd.Series([None if r is None else coder.decode(list(r)) for r in rows], dtype=object)
+        return pd.Series([None if r is None else coder.decode(r.tolist()) for r in rows], dtype=object)
 
     return decoded(ids)
