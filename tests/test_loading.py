@@ -201,3 +201,26 @@ def test_backfill_rerun_on_landing_tables_is_identical(spark, data_dir):
     # Read the table again: a frame built before a rewrite lists old files.
     assert sorted(map(tuple, wh.clean().select(*cols).collect())) == snapshot
     assert second.failed.keys() == first.failed.keys()
+
+
+def test_repeated_trip_ids_stop_the_clean_write(spark):
+    from pyspark.sql import functions as F
+
+    from tripline.operators.constraints import trip_violations
+    from tripline.plans.loading import LoadError, _refuse_violations
+
+    row = "1L trip_id, timestamp'2024-01-01' pickup_ts, timestamp'2024-01-02' dropoff_ts, 5.0 duration_min, 1.0 trip_distance_mi, 1 pu_location_id, 2 do_location_id, 'f' source_file"
+    good = spark.sql(f"select {row}")
+    _refuse_violations(good)
+    assert {r.rule: r.violations for r in trip_violations(good.union(good)).where(F.col("violations") > 0).collect()} == {"trip_id_repeated": 2}
+    with pytest.raises(LoadError, match="trip_id_repeated"):
+        _refuse_violations(good.union(good))
+
+
+def test_file_numbers_tell_names_apart(spark):
+    from tripline.functions.trip import file_key
+
+    names = ["2024-01", "2024-01_000", "2024-01_001", "2024-01_1000", "2024-02", "2024-01_01"]
+    rows = spark.createDataFrame([(f"yellow_tripdata_{n}.parquet",) for n in names] + [("green_tripdata_2024-01.parquet",)], "f string")
+    keys = [r[0] for r in rows.select(file_key(rows.f)).collect()]
+    assert len(set(keys[:5])) == 5 and None not in keys[:5] and keys[5:] == [None, None]

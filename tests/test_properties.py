@@ -133,4 +133,3 @@ def test_file_row_counts_reconcile(spark, tables):
     assert len(m) == len(raw) and (m["raw_rows"] == m["count"]).all()
     assert (m["raw_rows"] == m["clean_rows"] + m["rejected_rows"]).all()
     assert int(counts["clean_rows"].sum()) == tables.clean_trips().count()
-    assert isinstance(counts, pd.DataFrame)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
 import uuid
 
+from pyspark.sql import functions as F
+
 from tripline.plans import jobs, loading
 from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.streaming.clean_stream import start_clean_trips_stream
-from tripline.streaming.delivery_stream import delivery_state, start_delivery_stream
+from tripline.streaming.delivery_stream import delivery_state, process_deliveries, start_delivery_stream
 
 
 def test_clean_stream_equals_batch_and_restart_repeats_nothing(spark, data_dir):
@@ -55,10 +58,43 @@ def test_delivery_stream_restart_repeats_no_delivery(spark, data_dir):
     wh = Warehouse.fresh(spark, "test")
     loading.load_zones_once(wh, t.zones())
     ckpt = f"{wh.root}/_ckpt"
-    args = (wh, t.folder, t.file_columns(), t.delivery_rows(), ckpt)
-    start_delivery_stream(*args, file_glob="landed_files.parquet").awaitTermination()
+    args = (wh, t.stream_path("landed_files"), t.file_columns, t.delivery_rows, ckpt)
+    start_delivery_stream(*args).awaitTermination()
     before = sorted(map(tuple, delivery_state(wh).collect()))
     n_log = spark.table(wh.delivery_table).count()
-    start_delivery_stream(*args, file_glob="landed_files.parquet").awaitTermination()
+    start_delivery_stream(*args).awaitTermination()
     assert sorted(map(tuple, delivery_state(wh).collect())) == before
     assert spark.table(wh.delivery_table).count() == n_log
+
+
+def _log(spark, rows):
+    schema = "source_file string, delivery int, landed_at timestamp"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_streams_read_tables_of_many_files(spark, data_dir, tmp_path):
+    source = TripTables(spark, os.path.join(data_dir, "sf0.001"))
+    for name in ("taxi_trips", "trip_corrections", "taxi_zones", "landed_files", "file_columns"):
+        source.table(name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    many = jobs.clean_trips_stream(spark, str(tmp_path))
+    assert many.count() == source.clean_trips().count() > 0
+    streamed = jobs.ingest_file_stream(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, jobs.ingest_file_stream(spark, source.folder).collect()))
+
+
+def test_late_and_undescribed_deliveries_keep_newer_rows(spark, data_dir):
+    t = TripTables(spark, os.path.join(data_dir, "sf0.01"))
+    wh = Warehouse.fresh(spark, "test")
+    file = t.table("trip_corrections").orderBy("source_file").first().source_file
+    day = lambda n: datetime.datetime(2026, 1, n)
+    apply = lambda delivery, landed, batch, footers: process_deliveries(
+        wh, _log(spark, [(file, delivery, day(landed))]), footers, t.delivery_rows(), batch
+    )
+    apply(2, 5, 0, t.file_columns())
+    stored = wh.raw().where(F.col("source_file") == file).count()
+    assert stored == t.table("trip_corrections").where(F.col("source_file") == file).count() > 0
+    apply(1, 4, 1, t.file_columns())  # an older delivery that arrives late
+    apply(3, 6, 2, t.file_columns())  # a delivery without a footer
+    assert wh.raw().where(F.col("source_file") == file).count() == stored
+    state = {r.source_file: r for r in delivery_state(wh).collect()}[file]
+    assert (state.last_delivery, state.status) == (2, "failed")

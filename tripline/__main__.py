@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         out = loading.backfill_months(
             wh, t.landed_files(), t.file_columns(), t.raw_trips_positioned(), t.zones(), force=args.force
         )
-        wh.registry().orderBy("source_file").show(1000, truncate=False)
+        for row in wh.registry().orderBy("source_file").toLocalIterator():
+            print(*row, sep="\t")
         return 0 if out.ok else 1
     job = getattr(jobs, args.name, None)
     if job is None:

@@ -64,31 +64,32 @@ def late_flag(duration_min: Column, median: Column, factor: float) -> Column:
     return duration_min.cast("double") > median * F.lit(factor)
 
 
-# A landed file is named ``..._YYYY-MM.parquet`` or ``..._YYYY-MM_NNN.parquet``.
-_FILE_NAME_PATTERN = r"(\d{4})-(\d{2})(?:_(\d{1,3}))?\.parquet$"
-ROW_BITS = 36
-_KEY_MASK = (1 << 27) - 1
+# A landed file is named ``yellow_tripdata_YYYY-MM.parquet`` or ``..._YYYY-MM_NNN.parquet``,
+# with a part number of three digits, or of four or five if needed.
+_FILE_NAME_PATTERN = r"^yellow_tripdata_(\d{4})-(\d{2})(?:_(\d{3}|[1-7]\d{4}|[1-9]\d{3}))?\.parquet$"
+_PARTS_A_MONTH = 80_000
+ROW_BITS = 32
+_KEY_MASK = (1 << 31) - 1
 
 
 def file_key(source_file: Column) -> Column:
-    """Number of a landed file: ``((year * 12 + month - 1) * 1000 + part)``.
+    """Number of a landed file: ``(year * 12 + month - 1) * 80,000``, and 1 plus its part number if it has one.
 
-    Fits in 27 bits. Names without a year and month give NULL.
+    Fits in 31 bits up to the year 2236. Other names give NULL.
     """
     y = F.regexp_extract(source_file, _FILE_NAME_PATTERN, 1)
     m = F.regexp_extract(source_file, _FILE_NAME_PATTERN, 2)
     n = F.regexp_extract(source_file, _FILE_NAME_PATTERN, 3)
-    part = F.when(n == "", F.lit(0)).otherwise(n.cast("long"))
-    return F.when(
-        y != "", (y.cast("long") * 12 + m.cast("long") - 1) * 1000 + part
-    )
+    part = F.when(n == "", F.lit(0)).otherwise(n.cast("long") + 1)
+    key = (y.cast("long") * 12 + m.cast("long") - 1) * _PARTS_A_MONTH + part
+    return F.when((y != "") & (key <= _KEY_MASK), key)
 
 
 def trip_id(source_file: Column, source_row: Column) -> Column:
     """Stable 64-bit trip id from the file's number and the row's position.
 
-    ``file_key << 36 | source_row`` for regularly named files (up to 2^36
-    rows per file). Other names use a 27-bit hash of the name in the negative
+    ``file_key << 32 | source_row`` for regularly named files (up to 2^32
+    rows per file). Other names use a 31-bit hash of the name in the negative
     range, so the two kinds never collide; a hash collision between two odd
     names is caught by the ``trip_id_repeated`` constraint before any write.
     """

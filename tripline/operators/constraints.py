@@ -75,18 +75,27 @@ def repeated_rows(df: DataFrame, key: str) -> DataFrame:
     return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("v"))
 
 
+def trip_violations(trips: DataFrame) -> DataFrame:
+    """``rule, violations`` for every trip rule over clean trips, zero counts included.
+
+    Without a ``_money_not_finite`` column, that rule is left to the check of the raw rows.
+    """
+    rules = {r: c for r, c in trip_row_violations().items() if r != "money_not_finite" or MONEY_FLAG in trips.columns}
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    counted = trips.agg(*[c.alias(r) for r, c in rules.items()])
+    return counted.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)").unionByName(
+        repeated_rows(trips, TRIP_ID).select(F.lit("trip_id_repeated").alias("rule"), F.col("v").alias("violations"))
+    )
+
+
 def check_constraints(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``rule, violations`` for every trip and zone rule, zero counts included.
 
     ``trips`` are clean trips with ``trip_id`` and the ``_money_not_finite``
     flag from their raw row; ``zones`` are typed zone rows.
     """
-    row_rules = trips.agg(*[c.alias(r) for r, c in trip_row_violations().items()])
-    names = list(trip_row_violations())
-    pairs = ", ".join(f"'{r}', `{r}`" for r in names)
     parts = [
-        row_rules.selectExpr(f"stack({len(names)}, {pairs}) as (rule, violations)"),
-        repeated_rows(trips, TRIP_ID).select(F.lit("trip_id_repeated").alias("rule"), F.col("v").alias("violations")),
+        trip_violations(trips),
         zones.agg(_count_if(F.col("location_id").isNull()).alias("v")).select(
             F.lit("location_id_null").alias("rule"), F.col("v").alias("violations")
         ),

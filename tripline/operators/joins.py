@@ -1,32 +1,18 @@
-"""Joins against the zone dimension.
-
-The dimension is broadcast only behind a row-count check; above the limit
-the join falls back to a shuffle join, so a lookup that grows unexpectedly
-cannot exhaust executor memory.
-"""
+"""Joins against the zone dimension. Spark broadcasts it while it is below its own size limit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A zone row is four short columns; 100k rows stay a few MB when broadcast.
-MAX_BROADCAST_ZONE_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
-def with_zone_names(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BROADCAST_ZONE_ROWS) -> DataFrame:
+def with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``pu_borough, pu_zone, do_borough, do_zone`` by two inner joins.
 
     A trip whose pickup or dropoff id has no zone row is dropped; a repeated
     zone id repeats the trip, as an inner join does.
     """
-    z = broadcast_if_small(zones.select("location_id", "borough", "zone"), max_rows)
+    z = zones.select("location_id", "borough", "zone")
     pu = z.select(
         F.col("location_id").alias("_pu_id"), F.col("borough").alias("pu_borough"), F.col("zone").alias("pu_zone")
     )

@@ -157,7 +157,7 @@ def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     t = TripTables(spark, folder)
     rows = t.raw_trips().withColumn("delivery", F.lit(1)).unionByName(
-        t.spread(conform_rows(t.table("trip_corrections")), "trip_corrections").withColumn("delivery", F.lit(2))
+        conform_rows(t.table("trip_corrections")).withColumn("delivery", F.lit(2))
     )
     return audit(t.landed_files(), t.file_columns(), rows.select(*RAW_COLUMNS, "delivery"))
 
@@ -291,7 +291,7 @@ def clean_trips_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = f"{checkpoint_root(spark)}/clean-stream-{uuid.uuid4().hex[:12]}"
     schema = t.table("taxi_trips").schema
     q = start_clean_trips_stream(
-        spark, t.folder, schema, f"{base}/output", f"{base}/checkpoint", file_glob="taxi_trips.parquet"
+        spark, t.stream_path("taxi_trips"), schema, f"{base}/output", f"{base}/checkpoint"
     )
     q.awaitTermination()
     return spark.read.parquet(f"{base}/output")
@@ -305,11 +305,10 @@ def ingest_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     q = start_delivery_stream(
         wh,
-        t.folder,
-        t.file_columns(),
-        t.delivery_rows(),
+        t.stream_path("landed_files"),
+        t.file_columns,
+        t.delivery_rows,
         f"{wh.root}/_delivery_stream_checkpoint",
-        file_glob="landed_files.parquet",
     )
     q.awaitTermination()
     return delivery_state(wh)

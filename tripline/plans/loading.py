@@ -35,7 +35,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.constraints import assign_trip_id, money_not_finite_flag
+from tripline.operators.constraints import assign_trip_id, money_not_finite_flag, trip_violations
 from tripline.operators.gates import all_gates, clean_trips
 from tripline.plans.warehouse import RETRACTED, Warehouse, now
 from tripline.schemas import SOURCE_ROW
@@ -146,6 +146,13 @@ def load_zones_once(wh: Warehouse, zones: DataFrame) -> DataFrame:
     return wh.zones()
 
 
+def _refuse_violations(clean: DataFrame) -> None:
+    """Raise ``LoadError`` if clean rows break a rule of the clean table, before anything is written."""
+    broken = {r["rule"]: r["violations"] for r in trip_violations(clean).where("violations > 0").collect()}
+    if broken:
+        raise LoadError(f"clean rows break constraints: {broken}")
+
+
 def _rows_of(rows: DataFrame, files: list[str]) -> DataFrame:
     return rows.where(F.col("source_file").isin(files))
 
@@ -158,15 +165,18 @@ def process_files(
     *,
     force: bool = False,
     stop_at_first_failure: bool = True,
+    clean: bool = True,
     interrupt: Callable[[str], None] | None = None,
 ) -> RunOutcome:
-    """Load and clean ``files`` in the given order.
+    """Load and, unless ``clean`` is false, clean ``files`` in the given order.
 
+    A file without any footer row has drifted: nothing of it can be trusted.
     ``footers`` are the files' ``file_columns`` rows; ``rows`` their raw rows
     with ``source_file`` and ``source_row``. ``interrupt(stage)`` is called
     between steps and may raise ``SimulatedCrash`` to test restarts.
     """
     t0 = time.perf_counter()
+    clean_too = clean
 
     def step(stage: str) -> None:
         log.info("%s after %.2f s", stage, time.perf_counter() - t0)
@@ -182,7 +192,8 @@ def process_files(
     pending = [d.source_file for d in decisions if d.load_raw]
     # Footer findings are a few rows per file.
     findings = check_schema_drift(footers.where(F.col("source_file").isin(pending))).collect()
-    drifted = {r["source_file"] for r in findings if r["severity"] == "error"}
+    described = {r["source_file"] for r in footers.select("source_file").distinct().collect()}
+    drifted = {r["source_file"] for r in findings if r["severity"] == "error"} | set(pending).difference(described)
     warnings: dict[str, list[str]] = {}
     for r in findings:
         if r["severity"] == "warning":
@@ -204,7 +215,7 @@ def process_files(
         d.incoming_rows, d.clean_rows = (n if d.load_raw else 0), clean
         if d.load_raw and d.source_file in drifted:
             d.failure = "schema drift: footer has errors"
-        elif blocked:
+        elif blocked and clean_too:
             d.failure = f"{blocked} rows cannot be stored clean (out of range or not finite)"
         attempted.append(d)
         if d.failure and stop_at_first_failure:
@@ -212,7 +223,7 @@ def process_files(
     outcome.not_attempted = [d.source_file for d in decisions[len(attempted):]]
 
     to_load = [d for d in attempted if d.load_raw and not (d.failure or "").startswith("schema drift")]
-    to_clean = [d for d in attempted if not d.failure]
+    to_clean = [d for d in attempted if not d.failure and clean_too]
     outcome.skipped = [d.source_file for d in attempted if not d.load_raw]
     started = now()
     finished = None
@@ -252,6 +263,7 @@ def process_files(
             names = [d.source_file for d in to_clean]
             raw_part = _rows_of(wh.raw(), names)
             clean = assign_trip_id(clean_trips(raw_part, keep=(SOURCE_ROW,)))
+            _refuse_violations(clean)
             wh.overwrite_partitions(wh.clean_table, clean, Warehouse.CLEAN_COLUMNS)
             for d in to_clean:
                 if d.clean_rows == 0:
@@ -334,11 +346,11 @@ def backfill_months(
 def ingest_month(
     wh: Warehouse, source_file: str, footers: DataFrame, rows: DataFrame, force: bool = False
 ) -> DataFrame:
-    """Load one landed file's raw partition (all or nothing) and clean it.
+    """Load one landed file's raw partition, all or nothing. Clean rows stay as they are.
 
     Raises ``LoadError`` when the file fails; returns its raw rows after the job.
     """
-    out = process_files(wh, [source_file], footers, rows, force=force)
+    out = process_files(wh, [source_file], footers, rows, force=force, clean=False)
     if out.failed:
         raise LoadError(out.failed[source_file])
     return wh.raw().where(F.col("source_file") == source_file)
@@ -356,6 +368,7 @@ def clean_month(wh: Warehouse, source_file: str) -> DataFrame:
         raise LoadError(f"{source_file}: {blocked} rows cannot be stored clean")
     if clean:
         rows = assign_trip_id(clean_trips(raw, keep=(SOURCE_ROW,)))
+        _refuse_violations(rows)
         wh.overwrite_partitions(wh.clean_table, rows, Warehouse.CLEAN_COLUMNS)
     else:
         wh.clear_partition(wh.clean_table, Warehouse.CLEAN_COLUMNS, source_file)

@@ -26,30 +26,20 @@ class TripTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A pattern for streaming reads, which matches a table of one file and one of many alike."""
+        return f"{self.folder}/{name}.parque[t]"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def spread(self, df: DataFrame, name: str = "taxi_trips") -> DataFrame:
-        """Spread rows of a table whose scan has fewer splits than task slots.
-
-        A small landed file can be a single Parquet row group, which Spark
-        cannot split, so all cleaning would run in one task. Only such
-        coarse scans are redistributed; a large input already has many
-        splits and is left alone, so no shuffle is added at scale. The
-        decision looks at the bare scan, so it runs no job.
-        """
-        slots = self.spark.sparkContext.defaultParallelism
-        if self.table(name).rdd.getNumPartitions() < slots:
-            return df.repartition(slots)
-        return df
-
     def raw_trips(self) -> DataFrame:
         """``taxi_trips`` in the raw layout."""
-        return self.spread(conform_raw_rows(self.table("taxi_trips")))
+        return conform_raw_rows(self.table("taxi_trips"))
 
     def raw_trips_positioned(self, name: str = "taxi_trips") -> DataFrame:
         """Raw rows plus ``source_row``, their stable position in their file."""
-        return self.spread(conform_raw_rows(with_source_row(self.table(name)), keep=(SOURCE_ROW,)), name)
+        return conform_raw_rows(with_source_row(self.table(name)), keep=(SOURCE_ROW,))
 
     def clean_trips(self) -> DataFrame:
         return clean_trips(self.raw_trips())

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.functions.numeric import nan_to_null
-from tripline.operators.joins import broadcast_if_small
 from tripline.schemas import (
     AIRPORT_FEE,
     AIRPORT_FEE_OLD,
@@ -24,7 +23,7 @@ from tripline.schemas import (
 
 
 # (landed file, physical file) pairs that may be broadcast.
-MAX_BROADCAST_FILE_ROWS = 1_000_000
+ROW_BUCKETS = 256
 
 
 def _source_position(names: list[str], source_name: str) -> int | None:
@@ -66,35 +65,21 @@ def conform_raw_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def with_source_row(df: DataFrame) -> DataFrame:
-    """Add ``source_row``: a position of each row that is unique in its file.
-
-    ``df`` must be a Parquet scan so that ``_metadata`` exists. When a file's
-    rows sit in one physical file (the normal landing layout) this is the row
-    index in that file. When one ``source_file`` spans several physical
-    files, each physical file gets an offset past the previous one, taken
-    from a small per-file summary, so positions never collide. The result
-    depends only on the files, not on how Spark splits them.
+    """Add ``source_row``: a number of each row that is unique in its landed file.
+
+    It follows from the rows' values alone, so it survives a rewrite of the table into
+    other Parquet files. Rows are dealt into buckets by a hash of their values, sorted by
+    all columns within a bucket and numbered on from the buckets before, so that no landed
+    file has to fit into one task. Of equal rows it doesn't matter which gets which number.
     """
-    rows = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.row_index").alias("_row_index"),
-    )
-    spans = rows.groupBy("source_file", "_path").agg((F.max("_row_index") + 1).alias("_span"))
-    w = Window.partitionBy("source_file").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(
-        "source_file", "_path", F.coalesce(F.sum("_span").over(w), F.lit(0)).alias("_offset")
-    )
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # Computed once into the shared checkpoint folder, then reused by
-        # the size check and by every job that reads these rows.
-        offsets = offsets.checkpoint(eager=True)
-    # One row per (landed file, physical file): listing-sized, broadcast
-    # after a row-count check; a shuffle join takes over beyond the limit.
-    positioned = rows.join(broadcast_if_small(offsets, MAX_BROADCAST_FILE_ROWS), ["source_file", "_path"], "left")
-    return positioned.withColumn(
-        SOURCE_ROW, F.col("_row_index") + F.coalesce(F.col("_offset"), F.lit(0))
-    ).drop("_path", "_row_index", "_offset")
+    values = [F.col(c) for c in df.columns]
+    rows = df.withColumn("_bucket", F.pmod(F.xxhash64(*values), F.lit(ROW_BUCKETS)))
+    sizes = rows.groupBy("source_file", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("source_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("source_file", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("source_file", "_bucket").orderBy(*values)) - 1
+    numbered = rows.withColumn("_place", within).join(offsets, ["source_file", "_bucket"])
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_place")).alias(SOURCE_ROW))
 
 
 def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:

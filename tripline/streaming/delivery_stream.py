@@ -15,6 +15,8 @@ being handed over again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +50,29 @@ def process_deliveries(
     # One row per delivery of this batch: metadata only.
     deliveries = batch.select("source_file", "delivery", "landed_at").dropDuplicates(["source_file", "delivery"])
     bad = footer_errors(footers.join(deliveries.select("source_file", "delivery"), ["source_file", "delivery"], "left_semi"))
-    marked = deliveries.join(bad.withColumn("_bad", F.lit(True)), ["source_file", "delivery"], "left").select(
-        "source_file", "delivery", "landed_at", F.coalesce("_bad", F.lit(False)).alias("bad")
+    described = footers.select("source_file", "delivery").distinct().withColumn("_described", F.lit(True))
+    marked = (
+        deliveries.join(bad.withColumn("_bad", F.lit(True)), ["source_file", "delivery"], "left")
+        .join(described, ["source_file", "delivery"], "left")
+        .select(
+            "source_file",
+            "delivery",
+            "landed_at",
+            (F.coalesce("_bad", F.lit(False)) | F.col("_described").isNull()).alias("bad"),
+        )
+    )
+    # What earlier batches loaded stays if it landed later than a delivery of this batch.
+    newest = (
+        spark.table(wh.delivery_table)
+        .where((F.col("outcome") == "passed") & (F.col("batch_id") != batch_id))
+        .groupBy("source_file")
+        .agg(F.max(F.struct("landed_at", "delivery")).alias("_newest"))
     )
     order = Window.partitionBy("source_file").orderBy(F.col("landed_at").desc(), F.col("delivery").desc())
-    ranked = marked.withColumn("_last", F.row_number().over(order) == 1)
+    current = marked.join(newest, "source_file", "left").where(
+        F.col("_newest").isNull() | (F.struct("landed_at", "delivery") > F.col("_newest"))
+    )
+    ranked = current.withColumn("_last", F.row_number().over(order) == 1)
     passing = ranked.where(~F.col("bad")).withColumn(
         "_pick", F.row_number().over(order) == 1
     ).where("_pick")
@@ -61,9 +81,9 @@ def process_deliveries(
 
     if chosen:
         pairs = spark.createDataFrame(chosen, "source_file string, delivery int")
-        # The chosen (file, delivery) pairs are one row per file of the batch.
-        chosen_rows = rows.join(F.broadcast(pairs), ["source_file", "delivery"], "left_semi")
-        chosen_footers = footers.join(F.broadcast(pairs), ["source_file", "delivery"], "left_semi")
+        # One row per file of the batch; Spark broadcasts them while they are few.
+        chosen_rows = rows.join(pairs, ["source_file", "delivery"], "left_semi")
+        chosen_footers = footers.join(pairs, ["source_file", "delivery"], "left_semi")
         files = sorted({f for f, _ in chosen})
         out = loading.process_files(
             wh, files, chosen_footers, chosen_rows, force=True, stop_at_first_failure=False
@@ -94,14 +114,18 @@ def process_deliveries(
 def start_delivery_stream(
     wh: Warehouse,
     deliveries_path: str,
-    footers: DataFrame,
-    rows: DataFrame,
+    footers: Callable[[], DataFrame],
+    rows: Callable[[], DataFrame],
     checkpoint_path: str,
     *,
     file_glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream delivery records from ``deliveries_path`` into the warehouse."""
+    """Stream delivery records from ``deliveries_path`` into the warehouse.
+
+    ``footers`` and ``rows`` read the tables of footer columns and raw rows anew for each
+    batch, so that they hold what landed since the stream began.
+    """
     spark: SparkSession = wh.spark
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if file_glob:
@@ -109,7 +133,7 @@ def start_delivery_stream(
     stream = reader.parquet(deliveries_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_deliveries(wh, batch, footers, rows, batch_id)
+        process_deliveries(wh, batch, footers(), rows(), batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
