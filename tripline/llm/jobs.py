@@ -15,7 +15,7 @@ from tripline.llm.mixing import mixing_plan
 from tripline.llm.packing import ByteBpe, pack_tokens
 from tripline.llm.pages import fit_main_text, main_text
 from tripline.llm.passages import without_repeats
-from tripline.llm.pieces import PieceVocabulary, piece_ids, text_of_ids
+from tripline.llm.pieces import PieceVocabulary, encode_texts
 from tripline.llm.secrets import LEARNED, PATTERNS, learn_formats, secret_spans
 from tripline.llm.simhash import simhash_components
 from tripline.llm.toxicity import fit_toxicity, toxicity_score
@@ -101,9 +101,8 @@ def sentencepiece_ids(spark: SparkSession, folder: str, tokenizers: str | None =
     that ``TOKENIZER_DIR`` names.
     """
     vocabulary = PieceVocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = table(spark, folder, "documents").select("doc_id", "text", piece_ids(vocabulary, F.col("text")).alias("ids"))
-    restored = text_of_ids(vocabulary, F.col("ids")) == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(docs, vocabulary, verify=True).select("doc_id", "ids", F.size("ids").alias("n_ids"), "restored")
 
 
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:

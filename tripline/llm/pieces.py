@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -51,7 +54,7 @@ class PieceCoder:
     takes over the states of what it shares with the word before.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, remembered: int = 150_000):
+    def __init__(self, vocabulary: PieceVocabulary, remembered: int = 100_000):
         self.vocabulary = vocabulary
         self.remembered = remembered
         self.known: dict[str, list[int]] = {}
@@ -119,7 +122,7 @@ class PieceCoder:
         """Ids of each text. The empty text has none."""
         split = [self.words.findall(" " + text) if text else [] for text in texts]
         used = set().union(*split)
-        if len(self.apart) > 2 * self.remembered:
+        if len(self.apart) > self.remembered:
             self.apart.clear()
         self._learn(list(used.difference(self.known)))
         known = self.known.__getitem__
@@ -143,24 +146,34 @@ def _coder(vocabulary: PieceVocabulary) -> PieceCoder:
     return _CODERS[vocabulary.path]
 
 
-def piece_ids(vocabulary: PieceVocabulary, text: Column) -> Column:
-    """The ids of each whole text as an array; none for an empty text, null for null."""
+def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text", verify: bool = False) -> DataFrame:
+    """``docs`` with the ids of each whole text, ``ids``, in place of the text.
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        coder, out = _coder(vocabulary), []
-        for start in range(0, len(texts), 500):
-            some = texts.iloc[start : start + 500]
-            ids = coder.encode([t or "" for t in some])
-            out += [None if t is None else i for t, i in zip(some, ids, strict=True)]
-        return pd.Series(out, dtype=object)
+    An empty text has no ids, a null text has null. ``verify`` adds ``restored``: whether
+    decoding gives exactly the text. Other columns named so are replaced. Works on 500 texts
+    at a time, so that a task holds few of its ids at once.
+    """
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType()))] + [T.StructField("restored", T.BooleanType())] * verify
+    kept = [f for f in docs.schema if f.name not in {text_col, *(a.name for a in added)}]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(vocabulary)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = part.column(len(kept)).to_pylist()
+                ids = [None if t is None else i for t, i in zip(texts, coder.encode([t or "" for t in texts]), strict=True)]
+                columns = [*part.columns[:-1], pa.array(ids, pa.list_(pa.int32()))]
+                if verify:
+                    same = [None if t is None else coder.decode(i.tolist()) == t for t, i in zip(texts, ids, strict=True)]
+                    columns.append(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in (*kept, *added)])
 
-    # Spark repeats a deterministic function for each use of its column; this one is costly.
-    return encoded.asNondeterministic()(text)
+    return docs.select(*[f.name for f in kept], text_col).mapInArrow(encode, T.StructType([*kept, *added]))
 
 
 def text_of_ids(vocabulary: PieceVocabulary, ids: Column) -> Column:
-    """The text that :func:`piece_ids` encoded; null for null."""
+    """The text that :func:`encode_texts` encoded; null for null."""
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
