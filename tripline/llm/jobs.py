@@ -45,10 +45,11 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ","
     )
+    of_kind = lambda kind: F.filter("found", lambda s: s.kind == kind)
     found = docs.select("doc_id", secret_spans(F.col("text"), learn_formats(docs)).alias("found"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
         F.sha2(listed(F.filter("found", lambda s: s.kind != LEARNED)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
