@@ -45,7 +45,8 @@ class PieceVocabulary:
 class PieceCoder:
     """Encodes and decodes texts with one vocabulary.
 
-    Remembers words from call to call; with over ``remembered``, only those of the last texts.
+    Remembers words from call to call. Each time that ``remembered`` words have gathered, those
+    that were not used since the time before are forgotten, so that common words stay known.
     BPE joins the neighbours with the best merged piece until none merge. Its result is
     the only sequence of pieces in which no two neighbours, encoded together, come out
     otherwise. So a Viterbi pass finds it: the forward state of a prefix is its last
@@ -54,10 +55,11 @@ class PieceCoder:
     takes over the states of what it shares with the word before.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, remembered: int = 100_000):
+    def __init__(self, vocabulary: PieceVocabulary, remembered: int = 250_000):
         self.vocabulary = vocabulary
         self.remembered = remembered
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, i in vocabulary.ids.items()}
         self.text_of |= {i: bytes([b]) for b, i in vocabulary.bytes.items()}
@@ -124,11 +126,14 @@ class PieceCoder:
         used = set().union(*split)
         if len(self.apart) > self.remembered:
             self.apart.clear()
-        self._learn(list(used.difference(self.known)))
+        new = used.difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        self._learn(list(new - again))
         known = self.known.__getitem__
         out = [np.fromiter(chain.from_iterable(map(known, words)), np.int32) for words in split]
         if len(self.known) > self.remembered:
-            self.known = {word: self.known[word] for word in used}
+            self.older, self.known = self.known, {}
         return out
 
     def decode(self, ids: list[int]) -> str:
