@@ -1,9 +1,9 @@
 """Quality gates of the raw -> clean step, and the cleaning projection.
 
 Gates test unrounded raw values and are ANDed; a NULL in any tested column
-fails the row. Every gate is written null-safe (``coalesce(..., false)``), so
-``clean_trips`` and ``rejected_trips`` split the raw rows exactly: each raw
-row lands in one of them. Rejected rows are not deleted anywhere; they stay
+fails the row. Gates are plain conditions, so that a filter on them reaches the
+Parquet scan; ``rejected_trips`` counts NULL as false, so each raw row lands either
+there or in ``clean_trips``. Rejected rows are not deleted anywhere; they stay
 in the raw layer and ``rejected_trips`` shows them.
 """
 
@@ -24,7 +24,6 @@ MAX_LOCATION = 265
 MAX_MPH = 90.0
 
 
-
 def _pu() -> Column:
     return F.col("tpep_pickup_datetime")
 
@@ -37,44 +36,40 @@ def _micros() -> Column:
     return duration_micros(_pu(), _do())
 
 
-def _safe(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
-
-
 def timestamps_present() -> Column:
-    return _safe(_pu().isNotNull() & _do().isNotNull())
+    return _pu().isNotNull() & _do().isNotNull()
 
 
 def time_order() -> Column:
-    return _safe(_do() > _pu())
+    return _do() > _pu()
 
 
 def duration_in_range(min_seconds: int = MIN_SECONDS, max_seconds: int = MAX_SECONDS) -> Column:
     m = _micros()
-    return _safe((m >= min_seconds * 1_000_000) & (m <= max_seconds * 1_000_000))
+    return (m >= min_seconds * 1_000_000) & (m <= max_seconds * 1_000_000)
 
 
 def distance_in_range(max_miles: float = MAX_MILES) -> Column:
     d = F.col("trip_distance")
-    return _safe((d > 0) & (d < max_miles) & ~F.isnan(d))
+    return (d > 0) & (d < max_miles) & ~F.isnan(d)
 
 
 def locations_in_range(lo: int = MIN_LOCATION, hi: int = MAX_LOCATION) -> Column:
-    return _safe(F.col("pu_location_id").between(lo, hi) & F.col("do_location_id").between(lo, hi))
+    return F.col("pu_location_id").between(lo, hi) & F.col("do_location_id").between(lo, hi)
 
 
 def total_not_negative() -> Column:
     t = F.col("total_amount")
-    return _safe((t >= 0) & ~F.isnan(t))
+    return (t >= 0) & ~F.isnan(t)
 
 
 def speed_below(max_mph: float = MAX_MPH) -> Column:
     s = speed_mph(F.col("trip_distance"), _micros())
-    return _safe((s < max_mph) & ~F.isnan(s))
+    return (s < max_mph) & ~F.isnan(s)
 
 
 def all_gates() -> Column:
-    """True exactly when a raw row passes every gate."""
+    """True exactly when a raw row passes every gate; NULL or false when it fails one."""
     return (
         timestamps_present()
         & time_order()
@@ -140,4 +135,4 @@ def clean_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """Raw rows failing at least one gate, unchanged, repeats kept."""
-    return raw.where(~all_gates())
+    return raw.where(~F.coalesce(all_gates(), F.lit(False)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import constraints, gates
-from tripline.plans import loading, reports, routes
+from tripline.plans import changes, loading, reports, routes
 from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.schemas import SOURCE_ROW
@@ -162,6 +162,22 @@ def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit(t.landed_files(), t.file_columns(), rows.select(*RAW_COLUMNS, "delivery"))
 
 
+def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each quality gate rejects, per landed file."""
+    return changes.rejection_reasons(TripTables(spark, folder).raw_trips())
+
+
+def deduplicated_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean trip once, however many files repeat it."""
+    return changes.deduplicated_trips(TripTables(spark, folder).clean_trips())
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that second deliveries remove, add or repeat differently."""
+    t = TripTables(spark, folder)
+    return changes.redelivery_changes(t.landed_files(), t.raw_trips(), conform_rows(t.table("trip_corrections")))
+
+
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean duration and speed per pickup hour."""
     return reports.hourly_profile(TripTables(spark, folder).clean_trips())
@@ -271,6 +287,14 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.file_state(wh).select("source_file", "status", "raw_rows", "clean_rows")
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry state and stored rows of every first delivery after a backfill."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    loading.backfill_months(wh, t.landed_files(), t.file_columns(), t.raw_trips_positioned(), t.zones())
+    return changes.load_audit(wh, t.landed_files())
+
+
 def registry_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Files a plain rerun must load after a backfill that stopped at a failure."""
     t = TripTables(spark, folder)
