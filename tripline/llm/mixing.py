@@ -9,6 +9,7 @@ from tripline.llm.shared import settled
 
 BLOCKS = 4096
 HALVINGS_A_JOB = 4
+MOST_SENT = 100_000
 
 
 def _fraction(*of: Column | str) -> Column:
@@ -66,14 +67,14 @@ def mixing_plan(
     target weights. ``tokens`` defaults to the count of space-separated words. Null
     sources are one source; a null or empty text counts as one token.
     """
-    count = F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), " ")) if tokens is None else tokens
+    length = F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), " ")) if tokens is None else tokens
     marked = docs.withColumns(
         {
             "_source": F.coalesce(F.col(source_col).cast("string"), F.lit("")),
             "_key": F.xxhash64(F.col(id_col), F.col(text_col)),
         }
     ).withColumn("_at", _fraction("_key", F.lit("last pass")))
-    sizes = settled(marked.select("_source", "_at", F.greatest(count, F.lit(1)).cast("double").alias("tokens")))
+    sizes = settled(marked.select("_source", "_at", F.greatest(length, F.lit(1)).cast("double").alias("tokens")))
     blocks = settled(
         sizes.groupBy("_source", F.floor(F.col("_at") * BLOCKS).alias("block")).agg(F.sum("tokens").alias("tokens"))
     )
@@ -81,8 +82,13 @@ def mixing_plan(
     total = sources.agg(F.sum("all")).first()[0] or 0.0
     sources = settled(sources.withColumn("share", F.col("all") / total))
     exponent = find_exponent(sources, target_entropy, max_passes)
-    raised, most = sources.agg(F.sum(F.pow("share", F.lit(exponent))), F.max(F.pow("share", F.lit(1 - exponent)))).first()
+    raised, most, count = sources.agg(
+        F.sum(F.pow("share", F.lit(exponent))), F.max(F.pow("share", F.lit(1 - exponent))), F.count("*")
+    ).first()
     budget = budget if budget is not None else total * (raised or 0.0) * (most or 0.0)
+    # Up to MOST_SENT sources, a few numbers each, are sent to all tasks, so that documents stay where they are.
+    # With more, documents are shuffled by source, and Spark divides the large ones.
+    sent = F.broadcast if count <= MOST_SENT else lambda few: few
     # Rounding must not turn whole passes into a hair less.
     passes = F.round(F.pow("share", F.lit(exponent)) / (raised or 1.0) * budget / F.col("all"), 9)
     sources = sources.withColumn("passes", passes).withColumn("whole", F.floor("passes"))
@@ -97,7 +103,7 @@ def mixing_plan(
         .filter("before <= rest and before + tokens > rest")
     )
     inside = sizes.withColumn("block", F.floor(F.col("_at") * BLOCKS)).withColumnRenamed("tokens", "size")
-    inside = inside.join(ending.drop("tokens"), ["_source", "block"])
+    inside = inside.join(sent(ending.drop("tokens")), ["_source", "block"])
     read = F.sum("size").over(Window.partitionBy("_source").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0))
     cuts = (
         inside.withColumn("read", read + F.col("before"))
@@ -114,7 +120,7 @@ def mixing_plan(
     readings = F.transform(
         F.concat(full, last), lambda p: F.struct(p.alias("pass"), ((p + within(p)) / F.col("passes")).alias("position"))
     )
-    return marked.join(told, "_source").withColumn("_mix", readings).select(*docs.columns, "_mix")
+    return marked.join(sent(told), "_source").withColumn("_mix", readings).select(*docs.columns, "_mix")
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
