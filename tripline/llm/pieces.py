@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -58,11 +57,15 @@ class PieceCoder:
     def __init__(self, vocabulary: PieceVocabulary, remembered: int = 250_000):
         self.vocabulary = vocabulary
         self.remembered = remembered
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.text_of = {i: p.replace(SPACE, " ").encode() for p, i in vocabulary.ids.items()}
-        self.text_of |= {i: bytes([b]) for b, i in vocabulary.bytes.items()}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers, so that those of a text are joined at once
+        self.older: dict[str, bytes] = {}
+        self.apart: dict[str, dict[str, bool]] = {}  # by piece: whether it and the next one stay apart
+        self.pairs = 0
+        self.text_of = [b""] * len(vocabulary.scores)
+        for piece, i in vocabulary.ids.items():
+            self.text_of[i] = piece.replace(SPACE, " ").encode()
+        for byte, i in vocabulary.bytes.items():
+            self.text_of[i] = bytes([byte])
         # Characters that are no part of a longer piece end a word too, as nothing merges over them.
         self.words = re.compile(r" *[^ \n]+| +|\n" if not any("\n" in p for p in vocabulary.ids) else r" *[^ ]+| +")
 
@@ -78,16 +81,16 @@ class PieceCoder:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self._merged(left + right) == ([left, right] if left else [right])
-            self.apart[left, right] = known
+        known = self._merged(left + right) == ([left, right] if left else [right])
+        self.apart[left][right] = known
+        self.pairs += 1
         return known
 
     def _learn(self, words: list[str]) -> None:
         """Encode distinct words, depth first through the trie of their marked forms."""
-        ids, longest, apart, stay_apart = self.vocabulary.ids, self.vocabulary.longest, self.apart, self._stay_apart
+        ids, longest, apart = self.vocabulary.ids, self.vocabulary.longest, self.apart
         last: list[str] = [""]  # the last piece of each prefix; "" after a character that never merges
+        nexts = [apart.setdefault("", {})]  # what is known of the pieces after each of those
         before = ""
         # Spaces become marks. A mark that stands in the text itself is no space: it is written as bytes.
         marked = sorted((w.replace(SPACE, "\0").replace(" ", SPACE), w) for w in words)
@@ -97,17 +100,18 @@ class PieceCoder:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], nexts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - longest - 1), -1):
                     piece = word[start:end]
                     if piece in ids:
-                        pair = (last[start], piece)
-                        if apart[pair] if pair in apart else stay_apart(*pair):
-                            last.append(piece)
+                        fits = nexts[start].get(piece)
+                        if fits or fits is None and self._stay_apart(last[start], piece):
                             break
                 else:
-                    last.append("")
+                    piece = ""
+                last.append(piece)
+                nexts.append(apart[piece] if piece in apart else apart.setdefault(piece, {}))
             found, end = [], len(word)
             while end:
                 piece = last[end]
@@ -117,28 +121,29 @@ class PieceCoder:
                 else:
                     end -= 1
                     found += [self.vocabulary.bytes[b] for b in reversed(plain[end].encode("utf-8", "surrogatepass"))]
-            self.known[plain] = found[::-1]
+            self.known[plain] = np.array(found[::-1], np.int32).tobytes()
             before = word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text. The empty text has none."""
         split = [self.words.findall(" " + text) if text else [] for text in texts]
         used = set().union(*split)
-        if len(self.apart) > self.remembered:
+        if self.pairs > self.remembered:
             self.apart.clear()
+            self.pairs = 0
         new = used.difference(self.known)
         again = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in again)
         self._learn(list(new - again))
         known = self.known.__getitem__
-        out = [np.fromiter(chain.from_iterable(map(known, words)), np.int32) for words in split]
+        out = [np.frombuffer(b"".join(map(known, words)), np.int32) for words in split]
         if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
         return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; special ids have none."""
-        return b"".join([self.text_of.get(i, b"") for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 #: One coder for each vocabulary: the tasks of a worker process go on with what earlier ones learned.
