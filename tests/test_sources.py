@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripline.schemas import CSV_NULL_TOKENS, REQUIRED_SOURCE_COLUMNS, SOURCE_TO_RAW
 from tripline.sources.drift import check_schema_drift
-from tripline.sources.landed import footer_of, read_landed_files
+from tripline.sources.landed import file_schemas, footer_rows, read_landed_files
 from tripline.sources.zones import scan_zone_csv
 
 
@@ -45,7 +45,7 @@ def test_read_landed_files_conforms_mixed_footers(spark):
     b = os.path.join(d, "yellow_tripdata_2025-01.parquet")
     _landed_file(a, rename={"Airport_fee": "airport_fee"}, passenger_type=pa.int64())
     _landed_file(b, extra=["cbd_congestion_fee"])
-    df = read_landed_files(spark, [a, b])
+    df = read_landed_files(spark, file_schemas(spark, [a, b]))
     assert df.columns == list(SOURCE_TO_RAW.values()) + ["source_file", "source_row"]
     rows = df.orderBy("source_file", "source_row").collect()
     assert len(rows) == 6 and {r.source_file for r in rows} == {os.path.basename(a), os.path.basename(b)}
@@ -53,7 +53,7 @@ def test_read_landed_files_conforms_mixed_footers(spark):
     assert rows[0].fare_amount is None and rows[1].fare_amount == 2.5
     assert [r.store_and_fwd_flag for r in rows[:3]] == [" N", "n", "Y "]
     assert dict(df.dtypes)["passenger_count"] == "double"
-    fo = footer_of(spark, [a, b])
+    fo = footer_rows(spark, file_schemas(spark, [a, b]))
     assert fo.where(F.col("column_name") == "airport_fee").count() == 1
     assert check_schema_drift(fo).count() == 0
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import constraints, gates
-from tripline.plans import changes, loading, reports, routes
+from tripline.plans import changes, loading, reports, routes, stored
 from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.schemas import SOURCE_ROW
@@ -295,6 +295,15 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return changes.load_audit(wh, t.landed_files())
 
 
+def warehouse_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All four reports from stored clean trips, after every delivery and redelivery was loaded."""
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    rows = {1: t.raw_trips_positioned(), 2: t.raw_trips_positioned("trip_corrections")}
+    stored.load_newest_deliveries(wh, t.landed_files(), t.file_columns(), rows)
+    return stored.all_reports(wh.clean(), t.zones())
+
+
 def registry_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Files a plain rerun must load after a backfill that stopped at a failure."""
     t = TripTables(spark, folder)

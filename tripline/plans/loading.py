@@ -193,14 +193,19 @@ def process_files(
     # Footer findings are a few rows per file.
     findings = check_schema_drift(footers.where(F.col("source_file").isin(pending))).collect()
     described = {r["source_file"] for r in footers.select("source_file").distinct().collect()}
-    drifted = {r["source_file"] for r in findings if r["severity"] == "error"} | set(pending).difference(described)
+    drifted = {f: ["no footer"] for f in pending if f not in described}
     warnings: dict[str, list[str]] = {}
     for r in findings:
         if r["severity"] == "warning":
             warnings.setdefault(r["source_file"], []).append(r["column_name"])
+        else:
+            drifted.setdefault(r["source_file"], []).append(f"{r['finding']} {r['column_name']}")
+    # No rows are read of files behind the one at which the run stops.
+    stop = next((i for i, f in enumerate(files) if f in drifted), len(files)) if stop_at_first_failure else len(files)
+    reached = set(files[: stop + 1])
     # One check over the rows each file would be cleaned from.
-    fresh = [f for f in pending if f not in drifted]
-    stored = [d.source_file for d in decisions if not d.load_raw]
+    fresh = [f for f in pending if f in reached and f not in drifted]
+    stored = [d.source_file for d in decisions if d.source_file in reached and not d.load_raw]
     checks = file_checks(
         _rows_of(rows, fresh).select(*Warehouse.RAW_COLUMNS).unionByName(
             _rows_of(wh.raw(), stored).select(*Warehouse.RAW_COLUMNS)
@@ -214,7 +219,7 @@ def process_files(
             log.warning("%s: unexpected column %r is ignored", d.source_file, name)
         d.incoming_rows, d.clean_rows = (n if d.load_raw else 0), clean
         if d.load_raw and d.source_file in drifted:
-            d.failure = "schema drift: footer has errors"
+            d.failure = "schema drift: " + ", ".join(sorted(drifted[d.source_file]))
         elif blocked and clean_too:
             d.failure = f"{blocked} rows cannot be stored clean (out of range or not finite)"
         attempted.append(d)

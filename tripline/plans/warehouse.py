@@ -166,6 +166,7 @@ class Warehouse:
     def overwrite_partitions(self, table: str, rows: DataFrame, columns: list[str]) -> None:
         """Replace exactly the ``source_file`` partitions present in ``rows``.
 
+        Rows are gathered by file first, so that a small one is stored as one Parquet file; Spark divides large ones.
         ``insertInto`` takes the overwrite mode from the session, so it is
         set to dynamic for this write and restored afterwards.
         """
@@ -173,7 +174,7 @@ class Warehouse:
         before = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "dynamic")
         try:
-            rows.select(*columns).write.insertInto(table, overwrite=True)
+            rows.select(*columns).hint("rebalance", F.col("source_file")).write.insertInto(table, overwrite=True)
         finally:
             if before is None:
                 self.spark.conf.unset(key)

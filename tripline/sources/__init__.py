@@ -2,7 +2,8 @@
 
 from tripline.sources.landed import (
     conform_raw_rows,
-    footer_of,
+    file_schemas,
+    footer_rows,
     read_landed_files,
     with_source_row,
 )
@@ -11,7 +12,8 @@ from tripline.sources.drift import check_schema_drift, footer_errors
 
 __all__ = [
     "conform_raw_rows",
-    "footer_of",
+    "file_schemas",
+    "footer_rows",
     "read_landed_files",
     "with_source_row",
     "read_zone_csv",

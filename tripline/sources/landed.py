@@ -8,6 +8,8 @@ onto the fixed raw schema by exact name; it never relies on ``mergeSchema``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +23,6 @@ from tripline.schemas import (
     SOURCE_TO_RAW,
 )
 
-
-# (landed file, physical file) pairs that may be broadcast.
 ROW_BUCKETS = 256
 
 
@@ -82,43 +82,50 @@ def with_source_row(df: DataFrame) -> DataFrame:
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_place")).alias(SOURCE_ROW))
 
 
-def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, T.StructType]:
+    """The footer schema of each landed file, by path, with names exactly as the file spells them.
+
+    Reads footers only, eight at a time. Names that differ only in case are told apart, so a
+    file with two spellings of one column can be audited.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip(paths, pool.map(lambda path: exact.read.parquet(path).schema, paths), strict=True))
+
+
+def read_landed_files(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataFrame:
     """Read landed trip files, one physical Parquet file per landed file.
 
-    Files are grouped by their footer schema so that each group is one scan
-    (a union of a handful of scans, not one per file); each group is
-    conformed on its own, so mixed physical types never meet in one read.
-    ``source_file`` is the file's base name and ``source_row`` its row index.
+    ``schemas`` comes from :func:`file_schemas`. Files of one schema are one scan (a union
+    of a handful of scans, not one per file); each group is conformed on its own, so mixed
+    physical types never meet in one read. ``source_file`` is the file's base name and
+    ``source_row`` its row index.
     """
     by_schema: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        by_schema.setdefault(schema.json(), []).append(p)
-    parts = []
+    for path, schema in schemas.items():
+        by_schema.setdefault(schema.json(), []).append(path)
+    out = spark.createDataFrame([], T.StructType([*RAW_SCHEMA.fields, T.StructField(SOURCE_ROW, T.LongType())]))
     for group in by_schema.values():
-        scan = spark.read.parquet(*group)
+        scan = spark.read.schema(schemas[group[0]]).parquet(*group)
         scan = scan.select(
             "*",
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.row_index").alias(SOURCE_ROW),
         )
-        parts.append(conform_raw_rows(scan, keep=(SOURCE_ROW,)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(conform_raw_rows(scan, keep=(SOURCE_ROW,)))
     return out
 
 
-def footer_of(spark: SparkSession, paths: list[str], delivery: int = 1) -> DataFrame:
-    """The footer schema of landed files as ``file_columns`` rows.
+def footer_rows(spark: SparkSession, schemas: dict[str, T.StructType], delivery: int = 1) -> DataFrame:
+    """The footer schemas of landed files as ``file_columns`` rows.
 
-    Reads only Parquet footers (driver-side metadata), one row per column:
-    ``source_file, delivery, position, column_name, physical_type``.
+    One row per column: ``source_file, delivery, position, column_name, physical_type``.
     """
-    rows = []
-    for p in paths:
-        name = p.rstrip("/").rsplit("/", 1)[-1]
-        for i, f in enumerate(spark.read.parquet(p).schema.fields):
-            rows.append((name, delivery, i, f.name, f.dataType.simpleString()))
+    rows = [
+        (path.rstrip("/").rsplit("/", 1)[-1], delivery, i, f.name, f.dataType.simpleString())
+        for path, schema in schemas.items()
+        for i, f in enumerate(schema.fields)
+    ]
     schema = "source_file string, delivery int, position int, column_name string, physical_type string"
     return spark.createDataFrame(rows, schema)
