@@ -225,7 +225,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 2000, i
     match. Where a whole run repeats, counting its hash settles it; copied documents cost no
     more than that. Only where runs of one anchor differ are their bytes brought together
     and their suffixes sorted. If over ``group_rows`` different runs share an anchor, each is
-    cut into halves that are grouped by longer common parts, as often as needed.
+    cut into halves that are grouped by longer common parts, as often as needed. Halves with
+    equal bytes repeat as a whole: counting settles them, and one goes on for all. So a
+    passage in any number of different surroundings never comes together in one task.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
     schema = f"{RUN}, key long, whole1 long, whole2 long, inside boolean"
@@ -272,7 +274,17 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 2000, i
         )
         # What all stretches that start from .. to bytes before the anchor have in common.
         common = F.substring(F.col("context"), (F.col("anchor") - F.col("first") - F.col("from") + 1).cast("int"), length - F.col("to") + F.col("from"))
-        rows = settled(rows.withColumn("key", F.xxhash64("key", common)))
+        # All bytes of the stretches that a half looks at, in its own run.
+        near, far = F.greatest("low", "from"), F.least("high", "to")
+        looked_at = F.substring(F.col("context"), (F.col("anchor") - F.col("first") - far + 1).cast("int"), (length + far - near).cast("int"))
+        rows = settled(rows.withColumns({"key": F.xxhash64("key", common), "near": near, "far": far, "half": F.sha2(looked_at, 256)}))
+        alike = [*parts, "near", "far", "half"]
+        one = F.min(F.struct(*[c for c in rows.columns if c not in alike])).alias("one")
+        halves = settled(rows.groupBy(alike).agg(F.count("*").alias("copies"), one))
+        repeated = rows.join(halves.filter("copies > 1").select(alike), alike, "left_semi")
+        repeated = repeated.select("doc_id", "digest", (F.col("anchor") - F.col("far")).alias("first"), (F.col("anchor") - F.col("near")).alias("last"))
+        spans = spans.union(repeated.select("doc_id", "digest", span("first", "last").alias("span")))
+        rows = halves.select(*parts, "one.*")
     return spans.groupBy("doc_id", "digest").agg(F.collect_list("span").alias("spans"))
 
 
