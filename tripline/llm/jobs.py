@@ -16,6 +16,7 @@ from tripline.llm.packing import ByteBpe, pack_tokens
 from tripline.llm.pages import fit_main_text, main_text
 from tripline.llm.passages import without_repeats
 from tripline.llm.pieces import PieceVocabulary, encode_texts
+from tripline.llm.quality import fit_quality, with_quality
 from tripline.llm.secrets import LEARNED, PATTERNS, learn_formats, secret_spans
 from tripline.llm.simhash import simhash_components
 from tripline.llm.toxicity import fit_toxicity, toxicity_score
@@ -123,3 +124,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links to nearly equal ones of its label, and which one of a group to keep."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the third, chosen by a checksum of the id, whose labels the model
+    never sees, so that its accuracy can be measured there.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    model = fit_quality(docs, table(spark, folder, "labels").filter(~held_out))
+    scored = with_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
