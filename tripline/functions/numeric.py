@@ -24,51 +24,32 @@ def nan_to_null(c: Column) -> Column:
 
 
 def fifteen_digits(c: Column) -> Column:
-    """A double as a decimal rounded to 15 significant digits.
+    """A double as a decimal rounded to 15 significant digits, through its scientific notation.
 
-    The magnitude is read from the double itself (cheap comparisons), and
-    the one decimal conversion and rounding happen in the chosen branch.
-    Only magnitudes that can reach a rounding tie at two places matter;
-    below 10^-3 the value is kept as cast, and from 10^8 up it cannot fit
-    any target column.
+    NULL for values that are not finite or too large for the decimal.
     """
-    d = c.cast(_WIDE)
-    a = F.abs(c)
-    expr = None
-    # |x| in [10^k, 10^(k+1)) keeps 14 - k decimals.
-    for k in range(8, -4, -1):
-        cond = a >= F.lit(float(f"1e{k}"))
-        val = F.round(d, 14 - k)
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr.otherwise(d)
+    return F.format_string("%.14e", c).try_cast(_WIDE)
 
 
 def round_double(c: Column, places: int, precision: int = 18) -> Column:
     """Round a double half away from zero after taking 15 significant digits.
 
-    Returns ``decimal(precision, places)``; non-finite values give NULL.
+    Returns ``decimal(precision, places)``; non-finite values give NULL. Exact for
+    ``|x * 10^places|`` up to 10^11, far beyond all trip columns.
 
-    Fast path: with ``y = x * 10^places``, the nearest integer to ``y`` is
-    the answer whenever ``y`` is not close to a midpoint. The margin covers
-    the error of the multiplication (half an ulp of ``y``) and the shift of
-    the 15-digit step (5e-15 of ``|y|``), so the fast result always equals
-    the exact one. Values within the margin of a midpoint take the exact
-    decimal route (``fifteen_digits``). The fast path is plain double
-    arithmetic and one short double-to-decimal cast.
+    With ``y = x * 10^places``, the nearest integer to ``y`` is the answer unless ``y`` is
+    close to a midpoint. The margin of 0.001 covers the error of the multiplication (half an
+    ulp of ``y``) and the shift of the 15-digit step (5e-15 of ``|y|``). Only values within it
+    take the exact route (``fifteen_digits``). The terms are few, because Spark generates one
+    method for all columns of a projection, and the JVM compiles none of over 8,000 bytes.
     """
     target = f"decimal({precision},{places})"
-    factor = float(10**places)
-    y = c * F.lit(factor)
-    a = F.abs(y)
-    frac = a - F.floor(a)
-    near_midpoint = F.abs(frac - F.lit(0.5)) <= F.lit(1e-9) + a * F.lit(1e-13)
-    nearest = F.signum(y) * F.floor(a + F.lit(0.5)) / F.lit(factor)
-    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    return (
-        F.when(~finite, F.lit(None).cast(target))
-        .when(near_midpoint, F.round(fifteen_digits(c), places).cast(target))
-        .otherwise(nearest.cast(target))
-    )
+    factor = F.lit(float(10**places))
+    y = c * factor
+    nearest = F.rint(y)
+    # A comparison with NaN holds, so that values that are not finite take the exact route too.
+    near_midpoint = F.abs(y - nearest) >= F.lit(0.499)
+    return F.when(near_midpoint, fifteen_digits(c).cast(target)).otherwise((nearest / factor).cast(target))
 
 
 def round_decimal(c: Column, places: int) -> Column:
@@ -84,17 +65,13 @@ def money_decimal(c: Column, what: str) -> Column:
     """
     too_large = F.abs(c) >= F.lit(99_999_999.995)
     return F.when(
-        too_large & ~F.isnan(c), F.raise_error(F.concat(F.lit(f"{what} out of range: "), c.cast("string")))
+        too_large & ~F.isnan(c), F.raise_error(F.lit(f"{what} out of range"))
     ).otherwise(round_double(c, 2, 10))
 
 
 def to_smallint(c: Column, what: str) -> Column:
     """Integral value to SMALLINT, raising on overflow."""
-    return (
-        F.when(c.isNull(), F.lit(None).cast("short"))
-        .when((c >= -32768) & (c <= 32767), c.cast("short"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} out of smallint range: "), c.cast("string"))))
-    )
+    return F.when((c < -32768) | (c > 32767), F.raise_error(F.lit(f"{what} out of smallint range"))).otherwise(c.cast("short"))
 
 
 def to_smallint_rounded(c: Column, what: str) -> Column:

@@ -88,6 +88,25 @@ def trip_violations(trips: DataFrame) -> DataFrame:
     )
 
 
+def broken_rules_by_file(trips: DataFrame) -> DataFrame:
+    """``source_file, rule, violations`` of stored clean trips; rules that a file keeps give no row.
+
+    Repeated ids are looked for with bitmaps, 32,768 ids to each: only where a bitmap has fewer ids than
+    rows are the ids themselves grouped. A repeated id counts in every file that has it.
+    """
+    rules = {r: c for r, c in trip_row_violations().items() if r != "money_not_finite"}
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    by_file = trips.groupBy("source_file").agg(*[c.alias(r) for r, c in rules.items()])
+    found = by_file.selectExpr("source_file", f"stack({len(rules)}, {pairs}) as (rule, violations)").where("violations > 0")
+    ids = trips.where(F.col(TRIP_ID).isNotNull()).select(TRIP_ID, "source_file", F.bitmap_bucket_number(TRIP_ID).alias("_bucket"))
+    different = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(TRIP_ID)))
+    crowded = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"), different.alias("_ids")).where("_n > _ids")
+    suspects = ids.join(crowded, "_bucket", "left_semi")
+    twice = suspects.groupBy(TRIP_ID).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated = suspects.join(twice, TRIP_ID, "left_semi").groupBy("source_file").agg(F.count(F.lit(1)).alias("violations"))
+    return found.unionByName(repeated.select("source_file", F.lit("trip_id_repeated").alias("rule"), "violations"))
+
+
 def check_constraints(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``rule, violations`` for every trip and zone rule, zero counts included.
 

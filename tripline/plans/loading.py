@@ -5,24 +5,23 @@ registry whether its raw rows must be (re)loaded: only a ``completed``
 status without ``force`` skips the raw load. The clean rebuild runs for
 every file of the run, loaded or skipped.
 
-The decisions need only small per-file facts (registry state, footer
-errors, and row counts from one aggregate over the incoming rows), so a run
-is a handful of Spark jobs however many files it covers: one job checks
-all files, one writes every raw partition, one writes every clean
-partition. Files after the first failing one are not touched when the run
-stops at the first failure, exactly as a file-by-file loop would leave them.
+A run is a handful of Spark jobs however many files it covers. All raw rows are written
+first, into a folder that nobody reads yet; one aggregate over what was written tells per
+file how many rows it has, how many pass the gates and whether any cannot be stored clean;
+then the clean rows are written and checked in the same way. Only then do two entries of
+the registry log make the new raw and the new clean rows current, each in one step. Files
+after the first failing one are left as a file-by-file loop would leave them.
 
 Failure rules per file:
 
 * a footer error writes nothing; an existing registry row becomes
   ``failed`` (other fields kept); a first load leaves no registry row;
 * a clean-blocking value (out-of-range SMALLINT, money too large or not
-  finite) keeps the new raw rows (raw commits on its own) and the old
-  clean rows, and marks the file ``failed``.
+  finite) or a broken constraint keeps the new raw rows (raw commits on its own) and
+  the old clean rows, and marks the file ``failed``.
 
-Every write replaces whole ``source_file`` partitions, so rerunning after a
-crash at any point repeats no row: files left ``in_progress`` or ``failed``
-are simply loaded again.
+After a crash at any point, readers see old or new rows, never a mix, and rerunning repeats
+no row: files left ``in_progress`` or ``failed`` are simply loaded again.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.constraints import assign_trip_id, money_not_finite_flag, trip_violations
+from tripline.operators.constraints import assign_trip_id, broken_rules_by_file, money_not_finite_flag, trip_violations
 from tripline.operators.gates import all_gates, clean_trips
 from tripline.plans.warehouse import RETRACTED, Warehouse, now
 from tripline.schemas import SOURCE_ROW
@@ -58,9 +57,8 @@ class SimulatedCrash(RuntimeError):
 @dataclass
 class FileDecision:
     source_file: str
-    status_before: str | None
     load_raw: bool
-    incoming_rows: int = 0
+    rows: int = 0
     clean_rows: int = 0
     failure: str | None = None
 
@@ -176,141 +174,130 @@ def process_files(
     between steps and may raise ``SimulatedCrash`` to test restarts.
     """
     t0 = time.perf_counter()
-    clean_too = clean
 
     def step(stage: str) -> None:
         log.info("%s after %.2f s", stage, time.perf_counter() - t0)
         (interrupt or (lambda s: None))(stage)
 
     outcome = RunOutcome()
-    registry = {r["source_file"]: r for r in wh.registry().where(F.col("source_file").isin(files)).collect()}
-    decisions = []
-    for f in files:
-        before = registry.get(f)
-        status = before["status"] if before else None
-        decisions.append(FileDecision(f, status, force or status != "completed"))
+    before = {r["source_file"]: r for r in wh.states().where(F.col("source_file").isin(files)).collect()}
+    listed = {f: r for f, r in before.items() if r["status"] not in (None, RETRACTED)}
+    decisions = [FileDecision(f, force or f not in listed or listed[f]["status"] != "completed") for f in files]
     pending = [d.source_file for d in decisions if d.load_raw]
-    # Footer findings are a few rows per file.
-    findings = check_schema_drift(footers.where(F.col("source_file").isin(pending))).collect()
-    described = {r["source_file"] for r in footers.select("source_file").distinct().collect()}
-    drifted = {f: ["no footer"] for f in pending if f not in described}
-    warnings: dict[str, list[str]] = {}
-    for r in findings:
-        if r["severity"] == "warning":
-            warnings.setdefault(r["source_file"], []).append(r["column_name"])
-        else:
-            drifted.setdefault(r["source_file"], []).append(f"{r['finding']} {r['column_name']}")
+    drifted = _drifted(footers, pending)
     # No rows are read of files behind the one at which the run stops.
     stop = next((i for i, f in enumerate(files) if f in drifted), len(files)) if stop_at_first_failure else len(files)
     reached = set(files[: stop + 1])
-    # One check over the rows each file would be cleaned from.
     fresh = [f for f in pending if f in reached and f not in drifted]
-    stored = [d.source_file for d in decisions if d.source_file in reached and not d.load_raw]
-    checks = file_checks(
-        _rows_of(rows, fresh).select(*Warehouse.RAW_COLUMNS).unionByName(
-            _rows_of(wh.raw(), stored).select(*Warehouse.RAW_COLUMNS)
-        )
-    )
-    log.info("checked %d files after %.2f s", len(decisions), time.perf_counter() - t0)
+    started, committed = now(), {}
     attempted: list[FileDecision] = []
-    for d in decisions:
-        n, clean, blocked = checks.get(d.source_file, (0, 0, 0))
-        for name in warnings.get(d.source_file, []):
-            log.warning("%s: unexpected column %r is ignored", d.source_file, name)
-        d.incoming_rows, d.clean_rows = (n if d.load_raw else 0), clean
-        if d.load_raw and d.source_file in drifted:
-            d.failure = "schema drift: " + ", ".join(sorted(drifted[d.source_file]))
-        elif blocked and clean_too:
-            d.failure = f"{blocked} rows cannot be stored clean (out of range or not finite)"
-        attempted.append(d)
-        if d.failure and stop_at_first_failure:
-            break
-    outcome.not_attempted = [d.source_file for d in decisions[len(attempted):]]
-
-    to_load = [d for d in attempted if d.load_raw and not (d.failure or "").startswith("schema drift")]
-    to_clean = [d for d in attempted if not d.failure and clean_too]
-    outcome.skipped = [d.source_file for d in attempted if not d.load_raw]
-    started = now()
-    finished = None
     try:
-        if to_load:
-            wh.append_registry(
-                wh.state_rows(
-                    [
-                        (d.source_file, "in_progress", registry[d.source_file]["row_count"] if d.status_before else None, started, None)
-                        for d in to_load
-                    ]
-                )
-            )
+        places = {d.source_file: before[d.source_file]["raw_load"] for d in decisions if d.source_file in reached and not d.load_raw}
+        written = 0
+        if fresh:
+            rows_before = lambda f: listed[f]["row_count"] if f in listed else None
+            wh.append_registry(wh.state_rows([(f, "in_progress", rows_before(f), started) for f in fresh]))
             step("in_progress")
-            names = [d.source_file for d in to_load]
-            wh.overwrite_partitions(wh.raw_table, _rows_of(rows, names), Warehouse.RAW_COLUMNS)
-            for d in to_load:
-                if d.incoming_rows == 0:
-                    wh.clear_partition(wh.raw_table, Warehouse.RAW_COLUMNS, d.source_file)
+            raw_load, written = wh.write(wh.RAW, _rows_of(rows, fresh))
+            places |= dict.fromkeys(fresh, raw_load)
             step("raw_written")
-            written = {
-                r["source_file"]: r["count"]
-                for r in _rows_of(wh.raw(), names).groupBy("source_file").count().collect()
-            }
-            for d in to_load:
-                got = written.get(d.source_file, 0)
-                if got != d.incoming_rows:
-                    raise LoadError(f"{d.source_file}: expected {d.incoming_rows} raw rows, found {got}")
-                outcome.raw_counts[d.source_file] = got
+        raw_at = lambda names: wh.rows_at(wh.RAW, [(places[f], f) for f in names if places[f]])
+        checks = file_checks(raw_at(places))
+        if sum(checks.get(f, (0,))[0] for f in fresh) != written:
+            raise LoadError(f"{written} raw rows were written, but others are stored")
+        for d in decisions:
+            d.rows, d.clean_rows, blocked = checks.get(d.source_file, (0, 0, 0))
+            if d.load_raw and d.source_file in drifted:
+                d.failure = "schema drift: " + ", ".join(sorted(drifted[d.source_file]))
+            elif blocked and clean:
+                d.failure = f"{blocked} rows cannot be stored clean (out of range or not finite)"
+            attempted.append(d)
+            if d.failure and stop_at_first_failure:
+                break
+        to_clean = [d.source_file for d in attempted if not d.failure and clean]
+        if to_clean:
+            trips = assign_trip_id(clean_trips(raw_at(to_clean), keep=(SOURCE_ROW,)))
+            clean_load = write_clean(wh, trips)
+            broken: dict[str, dict[str, int]] = {}
+            for r in broken_rules_by_file(wh.rows_at(wh.CLEAN, [(clean_load, f) for f in to_clean])).collect():
+                broken.setdefault(r["source_file"], {})[r["rule"]] = r["violations"]
+            for i, d in enumerate(attempted):
+                if d.source_file in broken:
+                    d.failure = f"clean rows break constraints: {broken[d.source_file]}"
+                    if stop_at_first_failure:
+                        attempted = attempted[: i + 1]
+                        break
+            to_clean = [d.source_file for d in attempted if d.source_file in to_clean and not d.failure]
+        # Nothing that readers see has changed so far. Each of the next two entries makes its rows current in one step.
+        loaded = [d for d in attempted if d.source_file in fresh]
+        if fresh:
             finished = now()
-            wh.append_registry(
-                wh.state_rows([(d.source_file, "completed", d.incoming_rows, started, finished) for d in to_load])
-            )
-            outcome.loaded = names
+            committed = {
+                d.source_file: {"row_count": d.rows, "started_at": started, "completed_at": finished} for d in loaded
+            }
+            done = [(f, "completed", *state.values(), raw_load) for f, state in committed.items()]
+            wh.append_registry(wh.state_rows(done + [_as_before(f, listed, started) for f in fresh if f not in committed]))
+            outcome.loaded = list(committed)
+            outcome.raw_counts = {d.source_file: d.rows for d in loaded}
             step("registry_completed")
         if to_clean:
-            names = [d.source_file for d in to_clean]
-            raw_part = _rows_of(wh.raw(), names)
-            clean = assign_trip_id(clean_trips(raw_part, keep=(SOURCE_ROW,)))
-            _refuse_violations(clean)
-            wh.overwrite_partitions(wh.clean_table, clean, Warehouse.CLEAN_COLUMNS)
-            for d in to_clean:
-                if d.clean_rows == 0:
-                    wh.clear_partition(wh.clean_table, Warehouse.CLEAN_COLUMNS, d.source_file)
-                outcome.cleaned[d.source_file] = d.clean_rows
-                log.info("clean rows for %s: %d", d.source_file, d.clean_rows)
+            wh.append_registry(wh.state_rows([(f, None, None, None, None, None, clean_load) for f in to_clean]))
+            outcome.cleaned = {d.source_file: d.clean_rows for d in attempted if d.source_file in to_clean}
+            for f, n in outcome.cleaned.items():
+                log.info("clean rows for %s: %d", f, n)
             step("clean_written")
     except SimulatedCrash:
         raise
     except Exception:
-        # The run stopped part way: no file of it may look completed unless
-        # its rows are in place. A rerun reloads every file marked here.
+        # The run stopped part way: none of its files may look completed. A rerun loads them again.
         # Files whose raw rows were committed keep a (failed) registry row.
-        committed = _completed(to_load, started, finished) if finished else {}
-        _mark_failed(wh, {**registry, **committed}, [d.source_file for d in to_load + to_clean], started)
+        touched = [d.source_file for d in attempted] if committed else fresh
+        _mark_failed(wh, {**listed, **committed}, touched, started)
         raise
-    failed_now = [d for d in attempted if d.failure]
-    if failed_now:
-        _mark_failed(wh, {**registry, **_completed(to_load, started, finished)}, [d.source_file for d in failed_now], started)
-        outcome.failed = {d.source_file: d.failure for d in failed_now}
-        for d in failed_now:
-            log.error("FAILED %s: %s", d.source_file, d.failure)
+    outcome.skipped = [d.source_file for d in attempted if not d.load_raw]
+    outcome.not_attempted = [d.source_file for d in decisions[len(attempted) :]]
+    outcome.failed = {d.source_file: d.failure for d in attempted if d.failure}
+    if outcome.failed:
+        _mark_failed(wh, {**listed, **committed}, list(outcome.failed), started)
+        for f, failure in outcome.failed.items():
+            log.error("FAILED %s: %s", f, failure)
     return outcome
 
 
-def _completed(loaded: list[FileDecision], started, finished) -> dict[str, dict]:
-    """Registry rows as written by the ``completed`` append of this run."""
-    return {
-        d.source_file: {"status": "completed", "row_count": d.incoming_rows, "started_at": started, "completed_at": finished}
-        for d in loaded
-    }
+def write_clean(wh: Warehouse, trips: DataFrame) -> str:
+    """Write clean rows into a new load, sorted by pickup time, so that reading a time range skips row groups."""
+    return wh.write(wh.CLEAN, trips, sort=("pickup_ts",))[0]
+
+
+def _drifted(footers: DataFrame, files: list[str]) -> dict[str, list[str]]:
+    """What is wrong with the footers of ``files``, by file; unknown columns are only logged."""
+    # Footer findings are a few rows per file.
+    findings = check_schema_drift(footers.where(F.col("source_file").isin(files))).collect()
+    described = {r["source_file"] for r in footers.select("source_file").distinct().collect()}
+    drifted = {f: ["no footer"] for f in files if f not in described}
+    for r in findings:
+        if r["severity"] == "warning":
+            log.warning("%s: unexpected column %r is ignored", r["source_file"], r["column_name"])
+        else:
+            drifted.setdefault(r["source_file"], []).append(f"{r['finding']} {r['column_name']}")
+    return drifted
+
+
+def _as_before(f: str, listed: dict, started) -> tuple:
+    """The log row that gives a file its earlier registry row back, or none if it had none."""
+    if f not in listed:
+        return f, RETRACTED, None, started
+    return f, *(listed[f][c] for c in ("status", "row_count", "started_at", "completed_at"))
 
 
-def _mark_failed(wh: Warehouse, registry: dict, files: list[str], started) -> None:
+def _mark_failed(wh: Warehouse, listed: dict, files: list[str], started) -> None:
     """``failed`` for files that had a registry row, no row for first loads."""
     rows = []
     for f in dict.fromkeys(files):
-        before = registry.get(f)
-        if before is None:
-            rows.append((f, RETRACTED, None, started, None))
+        if f in listed:
+            rows.append((f, "failed", *(listed[f][c] for c in ("row_count", "started_at", "completed_at"))))
         else:
-            rows.append((f, "failed", before["row_count"], before["started_at"], before["completed_at"]))
+            rows.append((f, RETRACTED, None, started))
     if rows:
         wh.append_registry(wh.state_rows(rows))
 
@@ -368,17 +355,15 @@ def clean_month(wh: Warehouse, source_file: str) -> DataFrame:
     Returns the file's clean rows after the job.
     """
     raw = wh.raw().where(F.col("source_file") == source_file)
-    n, clean, blocked = file_checks(raw).get(source_file, (0, 0, 0))
+    _, clean, blocked = file_checks(raw).get(source_file, (0, 0, 0))
     if blocked:
         raise LoadError(f"{source_file}: {blocked} rows cannot be stored clean")
-    if clean:
-        rows = assign_trip_id(clean_trips(raw, keep=(SOURCE_ROW,)))
-        _refuse_violations(rows)
-        wh.overwrite_partitions(wh.clean_table, rows, Warehouse.CLEAN_COLUMNS)
-    else:
-        wh.clear_partition(wh.clean_table, Warehouse.CLEAN_COLUMNS, source_file)
+    load = write_clean(wh, assign_trip_id(clean_trips(raw, keep=(SOURCE_ROW,))))
+    rows = wh.rows_at(wh.CLEAN, [(load, source_file)])
+    _refuse_violations(rows)
+    wh.append_registry(wh.state_rows([(source_file, None, None, None, None, None, load)]))
     log.info("clean rows for %s: %d", source_file, clean)
-    return wh.clean().where(F.col("source_file") == source_file)
+    return rows
 
 
 def file_state(wh: Warehouse) -> DataFrame:
