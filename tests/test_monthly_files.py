@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.rows import raw_frame, raw_row
 from tests.test_loading import footers, state
+from tripline.__main__ import main
 from tripline.plans import reports
-from tripline.plans.monthly import load_month, month_files
+from tripline.plans.monthly import file_outcomes, load_month, load_months, month_files
 from tripline.plans.stored import all_reports, load_newest_deliveries
 from tripline.plans.warehouse import Warehouse
 from tripline.schemas import REQUIRED_SOURCE_COLUMNS
@@ -50,6 +51,24 @@ def test_a_month_loads_up_to_the_file_that_drifted(spark, tmp_path):
     assert again.loaded == [] and wh.raw().count() == 6
 
 
+def test_chosen_months_from_the_command_line(spark, tmp_path, capfd):
+    good = list(REQUIRED_SOURCE_COLUMNS)
+    for name, columns in {"2024-01": good, "2024-02_000": good[1:], "2024-02_001": good, "2024-03": good}.items():
+        write_file(tmp_path, name, 2, columns)
+    root = f"{Warehouse.fresh(spark, 'test').root}-cli"
+    run = lambda *more: main(["load", str(tmp_path), root, "--namespace", "cli", "--months", *more])
+    assert run("2024-03", "2024-01") == 0
+    assert run("2024-03", "2024-02", "2024-01", "--force") == 1
+    names = {m: f"yellow_tripdata_{m}.parquet" for m in ("2024-01", "2024-03")}
+    wh = Warehouse(spark, root, namespace="cli")
+    assert state(wh) == {f: ("completed", 2, 2, 2) for f in names.values()}
+    assert main(["stored-reports", root, "hourly_profile", "--namespace", "cli"]) == 0
+    assert "hourly_profile" in capfd.readouterr().out
+    apart = load_months(wh, str(tmp_path), ["2024-02", "2024-01"], apart=True)
+    assert apart.tried == ["yellow_tripdata_2024-02_000.parquet", names["2024-01"]]
+    assert [tuple(r) for r in file_outcomes(spark, apart).collect()] == [(1, apart.tried[0], "failed", None), (2, apart.tried[1], "skipped", 0)]
+
+
 def test_months_without_files_and_odd_month_names(spark, tmp_path):
     write_file(tmp_path, "2024-01", 1, list(REQUIRED_SOURCE_COLUMNS))
     assert load_month(Warehouse.fresh(spark, "test"), str(tmp_path), "2023-12").loaded == []

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators.constraints import assign_trip_id, broken_rules_by_file, money_not_finite_flag, trip_violations
 from tripline.operators.gates import all_gates, clean_trips
+from tripline.plans.parts import write_parts
 from tripline.plans.warehouse import RETRACTED, Warehouse, now
 from tripline.schemas import SOURCE_ROW
 from tripline.sources.drift import check_schema_drift
@@ -67,6 +68,7 @@ class FileDecision:
 class RunOutcome:
     """What a run did: files loaded, skipped, cleaned and the failure if any."""
 
+    tried: list[str] = field(default_factory=list)
     loaded: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
     cleaned: dict[str, int] = field(default_factory=dict)
@@ -164,10 +166,13 @@ def process_files(
     force: bool = False,
     stop_at_first_failure: bool = True,
     clean: bool = True,
+    stops: dict[str, str] | None = None,
     interrupt: Callable[[str], None] | None = None,
 ) -> RunOutcome:
     """Load and, unless ``clean`` is false, clean ``files`` in the given order.
 
+    A failing file stops the run, unless ``stop_at_first_failure`` is false. If ``stops`` puts
+    files into named groups, it stops only the later files of its group.
     A file without any footer row has drifted: nothing of it can be trusted.
     ``footers`` are the files' ``file_columns`` rows; ``rows`` their raw rows
     with ``source_file`` and ``source_row``. ``interrupt(stage)`` is called
@@ -185,9 +190,20 @@ def process_files(
     decisions = [FileDecision(f, force or f not in listed or listed[f]["status"] != "completed") for f in files]
     pending = [d.source_file for d in decisions if d.load_raw]
     drifted = _drifted(footers, pending)
-    # No rows are read of files behind the one at which the run stops.
-    stop = next((i for i, f in enumerate(files) if f in drifted), len(files)) if stop_at_first_failure else len(files)
-    reached = set(files[: stop + 1])
+
+    def tried(failed: Callable[[FileDecision], object]) -> list[FileDecision]:
+        """The files that a run reaches if some fail."""
+        stopped, out = set(), []
+        for d in decisions:
+            group = (stops or {}).get(d.source_file)
+            if group not in stopped:
+                out.append(d)
+                if failed(d) and stop_at_first_failure:
+                    stopped.add(group)
+        return out
+
+    # No rows are read of files behind one whose footer stops the run.
+    reached = {d.source_file for d in tried(lambda d: d.source_file in drifted)}
     fresh = [f for f in pending if f in reached and f not in drifted]
     started, committed = now(), {}
     attempted: list[FileDecision] = []
@@ -211,9 +227,7 @@ def process_files(
                 d.failure = "schema drift: " + ", ".join(sorted(drifted[d.source_file]))
             elif blocked and clean:
                 d.failure = f"{blocked} rows cannot be stored clean (out of range or not finite)"
-            attempted.append(d)
-            if d.failure and stop_at_first_failure:
-                break
+        attempted = tried(lambda d: d.failure)
         to_clean = [d.source_file for d in attempted if not d.failure and clean]
         if to_clean:
             trips = assign_trip_id(clean_trips(raw_at(to_clean), keep=(SOURCE_ROW,)))
@@ -221,13 +235,12 @@ def process_files(
             broken: dict[str, dict[str, int]] = {}
             for r in broken_rules_by_file(wh.rows_at(wh.CLEAN, [(clean_load, f) for f in to_clean])).collect():
                 broken.setdefault(r["source_file"], {})[r["rule"]] = r["violations"]
-            for i, d in enumerate(attempted):
+            for d in attempted:
                 if d.source_file in broken:
                     d.failure = f"clean rows break constraints: {broken[d.source_file]}"
-                    if stop_at_first_failure:
-                        attempted = attempted[: i + 1]
-                        break
+            attempted = tried(lambda d: d.failure)
             to_clean = [d.source_file for d in attempted if d.source_file in to_clean and not d.failure]
+            write_parts(wh, clean_load, to_clean)
         # Nothing that readers see has changed so far. Each of the next two entries makes its rows current in one step.
         loaded = [d for d in attempted if d.source_file in fresh]
         if fresh:
@@ -254,8 +267,9 @@ def process_files(
         touched = [d.source_file for d in attempted] if committed else fresh
         _mark_failed(wh, {**listed, **committed}, touched, started)
         raise
+    outcome.tried = [d.source_file for d in attempted]
     outcome.skipped = [d.source_file for d in attempted if not d.load_raw]
-    outcome.not_attempted = [d.source_file for d in decisions[len(attempted) :]]
+    outcome.not_attempted = [d.source_file for d in decisions if d not in attempted]
     outcome.failed = {d.source_file: d.failure for d in attempted if d.failure}
     if outcome.failed:
         _mark_failed(wh, {**listed, **committed}, list(outcome.failed), started)
@@ -361,6 +375,7 @@ def clean_month(wh: Warehouse, source_file: str) -> DataFrame:
     load = write_clean(wh, assign_trip_id(clean_trips(raw, keep=(SOURCE_ROW,))))
     rows = wh.rows_at(wh.CLEAN, [(load, source_file)])
     _refuse_violations(rows)
+    write_parts(wh, load, [source_file])
     wh.append_registry(wh.state_rows([(source_file, None, None, None, None, None, load)]))
     log.info("clean rows for %s: %d", source_file, clean)
     return rows
