@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tripline.schemas import CSV_NULL_TOKENS, REQUIRED_SOURCE_COLUMNS, SOURCE_TO_RAW
@@ -123,3 +124,22 @@ def test_conform_with_both_airport_fee_spellings(spark):
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
     assert len(out) == 3 and out[1].airport_fee == 2.5
+
+
+def test_footers_read_by_tasks_equal_those_read_by_spark(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripline.sources.landed import _footers, _schemas_through_spark
+
+    paths = []
+    for i in range(5):
+        columns = {"VendorID": pa.array([1], pa.int32()), "vendorid": pa.array([1.5]), "at": pa.array([0], pa.timestamp("us")), f"c{i}": pa.array(["x"])}
+        if i == 4:
+            columns["nothing"] = pa.nulls(1)
+        paths.append(f"file:{tmp_path}/f{i}.parquet")
+        pq.write_table(pa.table(columns), f"{tmp_path}/f{i}.parquet")
+    assert file_schemas(spark, paths) == _schemas_through_spark(spark, paths)
+    # Left to Spark: a column of nulls only, and storage that a task can't open.
+    frame = pd.DataFrame({"path": [paths[0], paths[4], "nowhere://x/f.parquet"]})
+    assert [f is None for f in next(_footers(iter([frame])))["footer"]] == [False, True, True]

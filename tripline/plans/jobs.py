@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse, checkpoint_root
 from tripline.schemas import SOURCE_ROW
 from tripline.sources.drift import check_schema_drift as drift_audit
+from tripline.sources.drift import footer_errors
 from tripline.sources.landed import conform_raw_rows as conform_rows
 
 log = logging.getLogger(__name__)
@@ -269,6 +271,52 @@ def force_reload_file(spark: SparkSession, folder: str) -> DataFrame:
     return state.select("source_file", "raw_rows", "clean_rows", "status", "row_count")
 
 
+def replace_file_at_once(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers find of each redelivered file before, during a crash of and after its replacement.
+
+    The load of the second deliveries is stopped twice, when all new raw and when all new clean
+    rows are written but not current, and then run to its end. One row for each file, ``layer``
+    and ``moment`` (``before``, ``crashed``, ``after``) with the rows stored for readers.
+    """
+    t = TripTables(spark, folder)
+    wh = Warehouse.fresh(spark)
+    keys = ["source_file", "delivery"]
+    sound = t.file_columns().select(keys).distinct().join(footer_errors(t.file_columns()), keys, "left_anti")
+    both = t.landed_files().join(sound, keys, "left_semi").groupBy("source_file").agg(F.count_distinct("delivery").alias("n"))
+    files = [r["source_file"] for r in both.where("n = 2").orderBy("source_file").collect()]
+    seen = []
+
+    def look(layer: str, moment: str) -> None:
+        # Each frame goes on reading the rows that are current now.
+        rows = (wh.raw() if layer == "raw" else wh.clean()).groupBy("source_file").agg(F.count(F.lit(1)).alias("stored_rows"))
+        asked = spark.createDataFrame([(f, layer, moment) for f in files], "source_file string, layer string, moment string")
+        seen.append(asked.join(rows, "source_file", "left").fillna(0, ["stored_rows"]))
+
+    def load(delivery: int, crash_at: str | None = None) -> None:
+        def crash(stage: str) -> None:
+            if stage == crash_at:
+                raise loading.SimulatedCrash(stage)
+
+        rows = t.raw_trips_positioned("taxi_trips" if delivery == 1 else "trip_corrections")
+        footers = t.file_columns().where(F.col("delivery") == delivery)
+        try:
+            loading.process_files(wh, files, footers, rows, force=True, stop_at_first_failure=False, interrupt=crash)
+        except loading.SimulatedCrash:
+            pass
+
+    load(1)
+    look("raw", "before")
+    look("clean", "before")
+    load(2, crash_at="raw_written")
+    look("raw", "crashed")
+    load(2, crash_at="registry_completed")
+    look("clean", "crashed")
+    load(2)
+    look("raw", "after")
+    look("clean", "after")
+    return reduce(DataFrame.unionByName, seen)
+
+
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """State after a backfill that crashed mid-write is simply run again."""
     t = TripTables(spark, folder)

@@ -8,11 +8,19 @@ onto the fixed raw schema by exact name; it never relies on ``mergeSchema``.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripline.functions.numeric import nan_to_null
 from tripline.schemas import (
@@ -85,9 +93,37 @@ def with_source_row(df: DataFrame) -> DataFrame:
 def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, T.StructType]:
     """The footer schema of each landed file, by path, with names exactly as the file spells them.
 
-    Reads footers only, eight at a time. Names that differ only in case are told apart, so a
-    file with two spellings of one column can be audited.
+    Tasks read the footers, so that a folder of thousands of files costs one Spark job. Files on
+    storage that only Spark can open are read by Spark itself, eight at a time.
     """
+    if not paths:
+        return {}
+    listed = spark.createDataFrame([(path,) for path in paths], "path string")
+    tasks = min(len(paths), 4 * spark.sparkContext.defaultParallelism)
+    found = {r["path"]: r["footer"] for r in listed.repartition(tasks).mapInPandas(_footers, "path string, footer string").collect()}
+    schemas = {path: T.StructType.fromJson(json.loads(footer)) for path, footer in found.items() if footer}
+    schemas |= _schemas_through_spark(spark, [path for path in paths if path not in schemas])
+    return {path: schemas[path] for path in paths}
+
+
+def _footers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The schema of each file as JSON, or null if this task can't open its storage or knows no such type."""
+
+    def read(path: str) -> str | None:
+        try:
+            store, name = FileSystem.from_uri(path if "://" in path else f"file://{path.removeprefix('file:')}")
+            with store.open_input_file(name) as file:
+                footer = from_arrow_schema(pq.read_schema(file), prefer_timestamp_ntz=True).json()
+                return None if '"void"' in footer else footer
+        except (pa.ArrowException, OSError, PySparkException):
+            return None
+
+    for frame in frames:
+        yield frame.assign(footer=pd.Series([read(path) for path in frame["path"]], dtype=object))
+
+
+def _schemas_through_spark(spark: SparkSession, paths: list[str]) -> dict[str, T.StructType]:
+    """Names that differ only in case are told apart, so a file with two spellings of one column can be audited."""
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
     with ThreadPoolExecutor(8) as pool:
