@@ -12,11 +12,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A tag that is never closed ends at the next one, so that no part of a page is searched again and again.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*+(?:>|(?=<)|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^<>\"']|[\"'])*+)(?:>|(?=<)|\Z)",
     re.S | re.I,
 )
+#: What may stand in a page's head. Anything else ends it, closed or not.
+IN_HEAD = frozenset("head title meta link base script style template noscript".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr img br input".split()
@@ -93,8 +96,16 @@ def read_page(source: str | None) -> Page:
             page.blocks.append((stack[-1][1], text))
         run = []
 
+    def end_head() -> None:
+        nonlocal in_head
+        end_run()
+        in_head = False
+        del stack[next((i for i, (tag, _) in enumerate(stack) if tag == "head"), len(stack)) :]
+
     def say(text: str) -> None:
         if text:
+            if stack[-1][0] == "head" and not text.isspace():
+                end_head()
             run.append(text)
             size = len(text.strip())
             page.letters[stack[-1][1]] += size
@@ -106,6 +117,8 @@ def read_page(source: str | None) -> Page:
         if not found[3]:
             continue
         tag, closing = found[3].lower(), found[2]
+        if in_head and tag not in IN_HEAD:
+            end_head()
         if tag in INLINE:
             if tag == "a":
                 links = 0 if closing else 1
@@ -113,8 +126,8 @@ def read_page(source: str | None) -> Page:
                 run.append(" ")
             continue
         end_run()
-        if tag in ("head", "body"):
-            in_head = tag == "head" and not closing
+        if tag == "head":
+            in_head = not closing
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:

@@ -16,11 +16,13 @@ def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as a table in the cluster's checkpoint folder, and go on from there.
 
     ``spark.checkpoint.dir`` names that folder, which all executors share; the tables
-    stay there as checkpoints do. Only a session without one, as in a local trial, gets a
-    folder of its own.
+    stay there as checkpoints do. Without one, a session in a single process gets a folder of
+    its own; on a cluster, where no such folder would be shared, this is an error.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-checkpoint-"))
     path = f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
     df.write.parquet(path)
