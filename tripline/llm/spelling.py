@@ -24,6 +24,8 @@ GROUPS = 16
 COARSE, BLOCK_GROUPS = 4, 3
 #: Longer words are compared one by one, so that one does not widen a whole table.
 WIDE = 48
+#: Words that are searched for at a time.
+VISITORS = 20_000
 GROUP = ["block", "part"]
 
 
@@ -172,30 +174,45 @@ def _with_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the words that visit a part of a block with those that live there, which come first."""
-    here, residents, counts, trie = None, [], [], None
+    """Compare the words that visit a part of a block with those that live there, which come first.
+
+    Visitors are searched for many at a time, as a search costs little more for many than for one.
+    """
+    here, residents, counts, trie, waiting = None, [], [], None, []
+
+    def searched() -> pd.DataFrame:
+        nonlocal trie, waiting, n, rank
+        if trie is None:
+            trie = CountTrie.of(residents)
+            often = dict(zip(residents, counts, strict=True))
+            n = np.array([often[w] for w in trie.words])
+            rank = np.argsort(np.argsort(np.array(trie.words, dtype=object)))
+        a, b = trie.near(waiting)
+        order = np.lexsort((rank[b], -n[b], a))
+        a, b = a[order], b[order]
+        who, first, near = np.unique(a, return_index=True, return_counts=True)
+        best = b[first]
+        found = {"word": _text(waiting[i] for i in who), "near": near, "best_n": n[best], "best": _text(trie.words[i] for i in best)}
+        waiting = []
+        return pd.DataFrame(found)
+
+    n = rank = np.zeros(0, np.int64)
     for frame in frames:
         for key, rows in frame.groupby([*GROUP, "visitor"], sort=False):
             words = [w.encode("latin-1") for w in rows["word"]]
             if key[:2] != here:
+                if waiting:
+                    yield searched()
                 here, residents, counts, trie = key[:2], [], [], None
-            if not key[2]:
+            if key[2]:
+                waiting += words
+            else:
                 residents += words
                 counts += rows["n"].tolist()
-                continue
-            if trie is None:
-                trie = CountTrie.of(residents)
-                often = dict(zip(residents, counts, strict=True))
-                n = np.array([often[w] for w in trie.words])
-                rank = np.argsort(np.argsort(np.array(trie.words, dtype=object)))
-            a, b = trie.near(words)
-            order = np.lexsort((rank[b], -n[b], a))
-            a, b = a[order], b[order]
-            who, first, near = np.unique(a, return_index=True, return_counts=True)
-            best = b[first]
-            yield pd.DataFrame(
-                {"word": rows["word"].to_numpy()[who], "near": near, "best_n": n[best], "best": _text(trie.words[i] for i in best)}
-            )
+            if len(waiting) >= VISITORS:
+                yield searched()
+    if waiting:
+        yield searched()
 
 
 def near_words(words: DataFrame, block_rows: int = 20_000) -> DataFrame:
