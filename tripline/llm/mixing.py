@@ -65,16 +65,18 @@ def mixing_plan(
     permutation: whole passes, and one over the part that its budget still allows,
     never more. Ordered by ``position`` (0 to 1), every stretch of the mixture has the
     target weights. ``tokens`` defaults to the count of space-separated words. Null
-    sources are one source; a null or empty text counts as one token.
+    sources are one source, as are empty ones with them; a null or empty text counts as one
+    token. Columns of ``docs`` may have any names but ``_mix``.
     """
     length = F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), " ")) if tokens is None else tokens
-    marked = docs.withColumns(
-        {
-            "_source": F.coalesce(F.col(source_col).cast("string"), F.lit("")),
-            "_key": F.xxhash64(F.col(id_col), F.col(text_col)),
-        }
+    # The documents' own columns stay together in one, so that none clashes with those used here.
+    marked = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"),
+        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
+        F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"),
+        F.greatest(length, F.lit(1)).cast("double").alias("tokens"),
     ).withColumn("_at", _fraction("_key", F.lit("last pass")))
-    sizes = settled(marked.select("_source", "_at", F.greatest(length, F.lit(1)).cast("double").alias("tokens")))
+    sizes = settled(marked.select("_source", "_at", "tokens"))
     blocks = settled(
         sizes.groupBy("_source", F.floor(F.col("_at") * BLOCKS).alias("block")).agg(F.sum("tokens").alias("tokens"))
     )
@@ -120,7 +122,7 @@ def mixing_plan(
     readings = F.transform(
         F.concat(full, last), lambda p: F.struct(p.alias("pass"), ((p + within(p)) / F.col("passes")).alias("position"))
     )
-    return marked.join(sent(told), "_source").withColumn("_mix", readings).select(*docs.columns, "_mix")
+    return marked.join(sent(told), "_source").select("_row", readings.alias("_mix")).select("_row.*", "_mix")
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
