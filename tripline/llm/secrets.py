@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, deque
+import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,93 +27,80 @@ PATTERNS = {
 }
 LEARNED = "format"
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+CLASSES = str.maketrans(
+    "".join([string.digits, string.ascii_lowercase, string.ascii_uppercase]), "9" * 10 + "h" * 6 + "l" * 20 + "H" * 6 + "U" * 20
+)
+END = "$"  # stands in no token
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _symbols(token: str) -> str:
     """A token as character classes: digits, hexadecimal letters and other letters by case; marks stay."""
-    return re.sub("[G-Z]", "U", re.sub("[A-F]", "H", re.sub("[g-z]", "l", re.sub("[a-f]", "h", re.sub("[0-9]", "9", token)))))
+    return token.translate(CLASSES)
+
+
+def _shares(ahead: Counter) -> tuple[int, dict[str, float]]:
+    """How many visits there were, and the share of each next symbol and of each next two."""
+    n, shares = ahead.total(), Counter()
+    for symbols, times in ahead.items():
+        for part in {symbols[:1], symbols}:
+            shares[part] += times
+    return n, {part: times / n for part, times in shares.items()}
+
+
+def _gap(a: tuple[int, dict[str, float]], b: tuple[int, dict[str, float]]) -> float:
+    """The largest difference of two states' shares, in units of what chance allows for so many visits."""
+    (m, left), (n, right) = a, b
+    return max(abs(left.get(s, 0) - right.get(s, 0)) for s in left.keys() | right.keys()) / (1 / math.sqrt(m) + 1 / math.sqrt(n))
 
 
 @dataclass
 class FormatAutomaton:
     """A probabilistic automaton of token formats.
 
-    Learned from examples by merging compatible states of their prefix tree
-    (ALERGIA; Carrasco and Oncina, 1994). State 0 starts.
+    Learned by merging states that what follows them doesn't tell apart (after ALERGIA;
+    Carrasco and Oncina, 1994). State 0 starts. ``passed`` counts the tokens' visits to each
+    state, ``taken`` the symbols that they went on with.
     """
 
-    ends: list[int] = field(default_factory=lambda: [0])
     passed: list[int] = field(default_factory=lambda: [0])
     moves: list[dict[str, int]] = field(default_factory=lambda: [{}])
     taken: list[Counter] = field(default_factory=lambda: [Counter()])
 
-    @classmethod
-    def learned(cls, examples: list[str], certainty: float = 0.05) -> FormatAutomaton:
-        tree = cls()
-        for example in sorted(examples):
-            state = 0
-            for symbol in _symbols(example):
-                tree.passed[state] += 1
-                tree.taken[state][symbol] += 1
-                if symbol not in tree.moves[state]:
-                    tree.moves[state][symbol] = len(tree.ends)
-                    tree.ends.append(0)
-                    tree.passed.append(0)
-                    tree.moves.append({})
-                    tree.taken.append(Counter())
-                state = tree.moves[state][symbol]
-            tree.passed[state] += 1
-            tree.ends[state] += 1
+    def visits(self, token: str) -> Iterator[tuple[int, str, str]]:
+        """Each state on a token's way with the next two symbols; the first move that is missing ends it.
+
+        That move comes as the state that lacks it, its symbol and the two symbols after it.
+        """
+        symbols, state = _symbols(token) + END, 0
+        yield state, "", symbols[:2]
+        for i, symbol in enumerate(symbols[:-1], 1):
+            if symbol not in self.moves[state]:
+                yield state, symbol, symbols[i : i + 2]
+                return
+            state = self.moves[state][symbol]
+            yield state, "", symbols[i : i + 2]
+
+    def grow(self, visits: dict[tuple[int, str], Counter], certainty: float = 0.05, states: int = 64) -> bool:
+        """Take over the counts of all tokens' visits and add the moves that they missed; false if none was.
+
+        A move leads to the state most like its own target. If none could have the same
+        probabilities, it leads to a new state, as long as there are fewer than ``states``.
+        """
         bound = math.sqrt(0.5 * math.log(2 / certainty))
-        kept, edge = [0], deque((0, s) for s in sorted(tree.moves[0]))
-        while edge:
-            parent, symbol = edge.popleft()
-            state = tree.moves[parent][symbol]
-            if state in kept:
-                continue
-            like = next((k for k in kept if tree._alike(k, state, bound)), None)
-            if like is None:
-                kept.append(state)
-                edge.extend((state, s) for s in sorted(tree.moves[state]))
-            else:
-                tree.moves[parent][symbol] = like
-                tree._fold(like, state)
-                edge.extend((k, s) for k in kept for s in sorted(tree.moves[k]) if tree.moves[k][s] not in kept)
-        return tree
-
-    def _alike(self, a: int, b: int, bound: float) -> bool:
-        """Whether the two states, and all that follows them, could have the same probabilities."""
-        todo = [(a, b)]
-        while todo:
-            a, b = todo.pop()
-            m, n = self.passed[a], self.passed[b]
-            if not m or not n:
-                continue
-            most = bound * (1 / math.sqrt(m) + 1 / math.sqrt(n))
-            if abs(self.ends[a] / m - self.ends[b] / n) > most:
-                return False
-            for symbol in self.moves[a].keys() | self.moves[b].keys():
-                if abs(self.taken[a][symbol] / m - self.taken[b][symbol] / n) > most:
-                    return False
-                # A single example can't differ from anything by more than the bound.
-                if symbol in self.moves[a] and symbol in self.moves[b] and n > 1:
-                    todo.append((self.moves[a][symbol], self.moves[b][symbol]))
-        return True
-
-    def _fold(self, into: int, state: int) -> None:
-        """Add the counts of a subtree to the state that replaces its root."""
-        todo = [(into, state)]
-        while todo:
-            into, state = todo.pop()
-            self.ends[into] += self.ends[state]
-            self.passed[into] += self.passed[state]
-            self.taken[into].update(self.taken[state])
-            for symbol, target in self.moves[state].items():
-                if symbol in self.moves[into]:
-                    todo.append((self.moves[into][symbol], target))
-                else:
-                    self.moves[into][symbol] = target
+        known = [_shares(visits.get((state, ""), Counter())) for state in range(len(self.moves))]
+        self.passed = [n for n, _ in known]
+        self.taken = [Counter({s: round(share * n) for s, share in shares.items() if len(s) == 1}) for n, shares in known]
+        missing = sorted(edge for edge in visits if edge[1])
+        for state, symbol in missing:
+            target = _shares(visits[state, symbol])
+            gap, like = min((_gap(target, other) / bound, k) for k, other in enumerate(known))
+            if gap > 1 and len(known) < states:
+                like = len(known)
+                known.append(target)
+                self.moves.append({})
+            self.moves[state][symbol] = like
+        return bool(missing)
 
     def likelihood(self, token: str) -> float:
         """Mean log-likelihood a character; a character that no example had there is nearly impossible."""
@@ -128,7 +116,7 @@ class SecretFormats:
     """Automata of credentials and of ordinary long tokens, and what tells them apart.
 
     ``floor`` is the least likelihood of any credential seen, ``margin`` a
-    log-likelihood ratio that 99 of 100 ordinary tokens seen stay below; the others may be
+    log-likelihood ratio that 99 of 100 ordinary tokens seen don't exceed; the others may be
     credentials that no pattern knows.
     """
 
@@ -171,13 +159,12 @@ def find_secrets(text: str | None, formats: SecretFormats | None = None) -> list
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def learn_formats(docs: DataFrame, sample_docs: int = 20000, examples: int = 2000) -> SecretFormats | None:
-    """Learn credential formats from what the fixed patterns find.
+def learn_formats(docs: DataFrame) -> SecretFormats | None:
+    """Learn credential formats from what the fixed patterns find in all documents.
 
-    The values that the patterns mark in about ``sample_docs`` documents, chosen by a
-    hash of their texts, are the labelled credentials; the other long tokens there are
-    the ordinary ones. Each automaton sees at most ``examples`` different tokens. None
-    if either kind is missing.
+    The different values that the patterns mark are the labelled credentials, all other
+    long tokens the ordinary ones. None if either kind is missing. Only counts leave the
+    tasks: they are bounded by the size of the automata, not by the number of tokens.
     """
 
     @F.pandas_udf("array<struct<secret:boolean,token:string>>")
@@ -191,20 +178,48 @@ def learn_formats(docs: DataFrame, sample_docs: int = 20000, examples: int = 200
             out.append([{"secret": True, "token": t} for t in marked] + [{"secret": False, "token": t} for t in rest])
         return pd.Series(out)
 
-    share = sample_docs / max(docs.count(), 1)
-    rows = docs.select("text")
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    seen = settled(rows.select(F.explode(labelled("text")).alias("x")).select("x.*").distinct())
-    secret, ordinary = (
-        [r.token for r in seen.filter(seen.secret == kind).orderBy(F.xxhash64("token"), "token").limit(examples).collect()]
-        for kind in (True, False)
-    )
-    if not secret or not ordinary:
-        return None
-    formats = SecretFormats(FormatAutomaton.learned(secret), FormatAutomaton.learned(ordinary))
-    margin = max(0.0, float(np.quantile([formats.score(t) for t in ordinary], 0.99)))
-    return SecretFormats(formats.secret, formats.ordinary, min(map(formats.secret.likelihood, secret)), margin)
+    tokens = settled(docs.select(F.explode(labelled("text")).alias("x")).select("x.*").distinct())
+    automata = {True: FormatAutomaton(), False: FormatAutomaton()}
+    growing = True
+    while growing:
+        visits = _all_visits(tokens, automata)
+        if not all(visits.values()):
+            return None
+        growing = any([automaton.grow(visits[secret]) for secret, automaton in automata.items()])
+    return _with_thresholds(tokens, SecretFormats(automata[True], automata[False]))
+
+
+def _all_visits(tokens: DataFrame, automata: dict[bool, FormatAutomaton]) -> dict[bool, dict[tuple[int, str], Counter]]:
+    """For each kind of token, how often each two symbols follow each state or missing move of its automaton."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            seen = Counter((s, *v) for s, t in zip(frame["secret"], frame["token"], strict=True) for v in automata[s].visits(t))
+            yield pd.DataFrame([(*visit, n) for visit, n in seen.items()], columns=["secret", "state", "symbol", "ahead", "n"])
+
+    counted = tokens.mapInPandas(count, "secret boolean, state int, symbol string, ahead string, n long")
+    found: dict[bool, dict[tuple[int, str], Counter]] = {True: defaultdict(Counter), False: defaultdict(Counter)}
+    for r in counted.groupBy("secret", "state", "symbol", "ahead").agg(F.sum("n").alias("n")).collect():
+        found[r.secret][r.state, r.symbol][r.ahead] = r.n
+    return found
+
+
+def _with_thresholds(tokens: DataFrame, formats: SecretFormats) -> SecretFormats:
+    """Set ``floor`` and ``margin`` from all tokens; the margin is rounded up to thousandths."""
+
+    @F.pandas_udf("double")
+    def measure(secret: pd.Series, token: pd.Series) -> pd.Series:
+        return pd.Series([formats.secret.likelihood(t) if s else formats.score(t) for s, t in zip(secret, token, strict=True)], dtype=float)
+
+    measured = tokens.select("secret", measure("secret", "token").alias("x"))
+    floor = measured.filter("secret").agg(F.min("x")).first()[0]
+    steps = measured.filter("not secret").groupBy(F.ceil(F.col("x") * 1000).alias("step")).count().orderBy("step").collect()
+    left = 0.99 * sum(r["count"] for r in steps)
+    for r in steps:
+        left -= r["count"]
+        if left <= 0:
+            break
+    return SecretFormats(formats.secret, formats.ordinary, floor, max(0.0, r.step / 1000))
 
 
 def secret_spans(text: Column, formats: SecretFormats | None = None) -> Column:
