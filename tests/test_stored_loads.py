@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.test_loading import FEB, JAN, footers, month_rows, state
 from tripline.plans import loading
+from tripline.plans.parts import PARTS
 from tripline.plans.stored import all_reports, stored_reports
 from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse
@@ -36,6 +39,25 @@ def test_readers_see_old_rows_until_the_switch_and_all_new_ones_after(spark):
     assert spark.sql(f"select count(*) from {wh.clean_db}.trips where source_file = '{JAN}'").first()[0] == 7
 
 
+def test_a_load_moves_whole_trips_only_once(spark, data_dir, monkeypatch):
+    t = TripTables(spark, os.path.join(data_dir, "sf0.01"))
+    wh = Warehouse.fresh(spark, "test")
+    plans, store = {}, DataFrameWriter.parquet
+
+    def watched(self, path, *args, **kwargs):
+        plans[path.removeprefix(f"{wh.root}/").split("/load=")[0]] = self._df._jdf.queryExecution().executedPlan().toString()
+        store(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    files = loading.ordered_files(t.landed_files())[:2]
+    loading.process_files(wh, files, t.file_columns().where("delivery = 1"), t.raw_trips_positioned())
+    moves = {table.folder: re.findall(r"[- ]Exchange .*", plans[table.folder]) for table in (wh.RAW, wh.CLEAN, PARTS)}
+    # Raw rows move to be numbered, next to counts for each file; parts move to be added up.
+    assert sum("REPARTITION_BY_COL" in move for move in moves[wh.RAW.folder]) == 1
+    assert not any("REBALANCE" in move for found in moves.values() for move in found)
+    assert len(moves[wh.CLEAN.folder]) == 0 and len(moves[PARTS.folder]) == 1
+
+
 def test_two_writers_leave_one_history(spark):
     wh = Warehouse.fresh(spark, "test")
     other = Warehouse(spark, wh.root, namespace=wh.raw_db[: -len("_raw")])
