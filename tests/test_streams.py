@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripline.plans import jobs, loading
 from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse, checkpoint_root
+from tripline.sources.landed import conform_raw_rows
 from tripline.streaming.clean_stream import start_clean_trips_stream
 from tripline.streaming.delivery_stream import delivery_state, process_deliveries, start_delivery_stream
 
@@ -82,6 +83,23 @@ def test_streams_read_tables_of_many_files(spark, data_dir, tmp_path):
     assert sorted(map(tuple, streamed)) == sorted(map(tuple, jobs.ingest_file_stream(spark, source.folder).collect()))
 
 
+def test_choosing_deliveries_moves_no_trips(spark, data_dir, monkeypatch):
+    t = TripTables(spark, os.path.join(data_dir, "sf0.001"))
+    file = t.table("trip_corrections").first().source_file
+    plans, load = [], loading.process_files
+
+    def watched(wh, files, footers, rows, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return load(wh, files, footers, rows, **kwargs)
+
+    monkeypatch.setattr(loading, "process_files", watched)
+    rows = t.table("trip_corrections").select("*", F.lit(2).alias("delivery"), F.monotonically_increasing_id().alias("source_row"))
+    rows = conform_raw_rows(rows, keep=("delivery", "source_row"))
+    batch = _log(spark, [(file, 2, datetime.datetime(2026, 1, 5))])
+    process_deliveries(Warehouse.fresh(spark, "test"), batch, t.file_columns(), rows)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_late_and_undescribed_deliveries_keep_newer_rows(spark, data_dir):
     t = TripTables(spark, os.path.join(data_dir, "sf0.01"))
     wh = Warehouse.fresh(spark, "test")

@@ -81,8 +81,8 @@ def process_deliveries(
 
     if chosen:
         pairs = spark.createDataFrame(chosen, "source_file string, delivery int")
-        # One row per file of the batch; Spark broadcasts them while they are few.
-        chosen_rows = rows.join(pairs, ["source_file", "delivery"], "left_semi")
+        # One row per file of the batch goes to all tasks, so that the trips stay where they are.
+        chosen_rows = rows.join(F.broadcast(pairs), ["source_file", "delivery"], "left_semi")
         chosen_footers = footers.join(pairs, ["source_file", "delivery"], "left_semi")
         files = sorted({f for f, _ in chosen})
         out = loading.process_files(
