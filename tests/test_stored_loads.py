@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.test_loading import FEB, JAN, footers, month_rows, state
 from tripline.plans import loading
@@ -58,6 +59,13 @@ def test_a_load_moves_whole_trips_only_once(spark, data_dir, monkeypatch):
     assert len(moves[wh.CLEAN.folder]) == 0 and len(moves[PARTS.folder]) == 1
 
 
+def test_only_totals_store_sums(spark):
+    wh = Warehouse.fresh(spark, "test")
+    loading.process_files(wh, [JAN], footers(spark, [JAN]), month_rows(spark, {JAN: 4}))
+    stored = wh.current(PARTS).groupBy("part").agg(F.sum("trips"), F.count("duration_sum") > 0, F.count("speed_sum") > 0)
+    assert {tuple(r) for r in stored.collect()} == {("hours", 4, True, True), ("speeds", 4, False, False), ("durations", 4, False, False)}
+
+
 def test_two_writers_leave_one_history(spark):
     wh = Warehouse.fresh(spark, "test")
     other = Warehouse(spark, wh.root, namespace=wh.raw_db[: -len("_raw")])
