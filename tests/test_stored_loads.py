@@ -15,6 +15,7 @@ from tripline.plans.parts import PARTS
 from tripline.plans.stored import all_reports, stored_reports
 from tripline.plans.tables import TripTables
 from tripline.plans.warehouse import Warehouse
+from tripline.sources.landed import with_source_row
 
 
 def test_readers_see_old_rows_until_the_switch_and_all_new_ones_after(spark):
@@ -66,6 +67,13 @@ def test_only_totals_store_sums(spark):
     assert {tuple(r) for r in stored.collect()} == {("hours", 4, True, True), ("speeds", 4, False, False), ("durations", 4, False, False)}
 
 
+def test_numbering_moves_trips_with_two_more_columns(spark):
+    rows = spark.range(5).selectExpr("id", "'a' source_file")
+    gathered = with_source_row(rows)._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    moved = re.search(r"Project \[(.*)\]", gathered)[1]
+    assert len(re.findall(r" AS _\w+", moved)) == 2 and "_bucket#" not in re.sub(r"[^,]* AS ", "", moved)
+
+
 def test_two_writers_leave_one_history(spark):
     wh = Warehouse.fresh(spark, "test")
     other = Warehouse(spark, wh.root, namespace=wh.raw_db[: -len("_raw")])
