@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.test_loading import FEB, JAN, footers, month_rows, state
+from tripline.operators.constraints import broken_rules_by_file
 from tripline.plans import loading
 from tripline.plans.parts import PARTS
 from tripline.plans.stored import all_reports, stored_reports
@@ -74,6 +75,20 @@ def test_numbering_moves_trips_with_two_more_columns(spark):
     assert len(re.findall(r" AS _\w+", moved)) == 2 and "_bucket#" not in re.sub(r"[^,]* AS ", "", moved)
 
 
+def test_repeated_ids_are_found_without_moving_all_ids(spark):
+    wh = Warehouse.fresh(spark, "test")
+    loading.process_files(wh, [JAN], footers(spark, [JAN]), month_rows(spark, {JAN: 4}))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = broken_rules_by_file(wh.clean().union(wh.clean().limit(1)))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [(JAN, "trip_id_repeated", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [_bucket" in plan and "SortMergeJoin [_bucket" not in plan
+
+
 def test_two_writers_leave_one_history(spark):
     wh = Warehouse.fresh(spark, "test")
     other = Warehouse(spark, wh.root, namespace=wh.raw_db[: -len("_raw")])
